@@ -68,6 +68,24 @@ class Warehouse:
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         return self.read(layer, name, df.schema)
 
+    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Rewrite a table that ``df`` may itself read from.
+
+        The new contents are written beside the table first; only after that
+        write succeeds is the old folder renamed aside (kept, never deleted) and
+        the new one moved into place, so a failed job leaves the table as it was.
+        """
+        base = self.path(layer, name)
+        tag = new_run_id()
+        staged = f"{base}.new-{tag}"
+        df.write.mode("errorifexists").parquet(staged)
+        fs, old = self._fs_path(base)
+        jvm = self.spark.sparkContext._jvm
+        if fs.exists(old):
+            fs.rename(old, jvm.org.apache.hadoop.fs.Path(f"{base}.old-{tag}"))
+        fs.rename(jvm.org.apache.hadoop.fs.Path(staged), old)
+        return self.read(layer, name, df.schema)
+
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
