@@ -54,8 +54,13 @@ class Warehouse:
     # -- tables ---------------------------------------------------------------------
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write a table and return it read back, so later steps start from the files."""
-        writer = df.write.mode(mode)
+        """Write a table and return it read back, so later steps start from the files.
+
+        Partitioned writes are rebalanced on the partition columns first: adaptive
+        execution then packs small partitions into few files and splits a hot
+        partition (one day holding a large share of the rows) over many tasks.
+        """
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
@@ -64,7 +69,8 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
                              partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         return self.read(layer, name, df.schema)
 
