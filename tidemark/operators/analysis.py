@@ -29,7 +29,9 @@ __all__ = [
     "news_per_day", "dashboard_summary",
 ]
 
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    """One window over every row (used only on small, already aggregated tables)."""
+    return Window.partitionBy()
 
 
 def _newest_first() -> list[Column]:
@@ -117,7 +119,7 @@ def volatility_risk(overview: DataFrame, high: float = 0.05, medium: float = 0.0
 
 def _distribution(df: DataFrame, col: str, count_name: str, share_name: str, scale: float) -> DataFrame:
     g = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    share = F.col(count_name) * F.lit(scale) / F.sum(count_name).over(_ALL)
+    share = F.col(count_name) * F.lit(scale) / F.sum(count_name).over(_all())
     return g.select(col, count_name, share.cast("double").alias(share_name))
 
 
@@ -187,9 +189,9 @@ def sentiment_price_fit(points: DataFrame) -> DataFrame:
         .select("analysis_date", F.col("avg_sentiment_score").alias("x"), F.col("avg_price_change_pct").alias("y"))
     x, y = F.col("x"), F.col("y")
     sums = p.select("analysis_date", "x", "y",
-                    F.regr_sxy(y, x).over(_ALL).alias("_sxy"), F.regr_sxx(y, x).over(_ALL).alias("_sxx"),
-                    F.avg(x).over(_ALL).alias("_mx"), F.avg(y).over(_ALL).alias("_my"),
-                    F.count(F.lit(1)).over(_ALL).alias("n_points"))
+                    F.regr_sxy(y, x).over(_all()).alias("_sxy"), F.regr_sxx(y, x).over(_all()).alias("_sxx"),
+                    F.avg(x).over(_all()).alias("_mx"), F.avg(y).over(_all()).alias("_my"),
+                    F.count(F.lit(1)).over(_all()).alias("n_points"))
     slope = F.when(F.col("n_points") >= 2, F.try_divide(F.col("_sxy"), F.col("_sxx")))
     out = sums.withColumn("slope", slope).withColumn(
         "intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
@@ -203,11 +205,11 @@ def agreement_summary(impact: DataFrame) -> DataFrame:
                                                  "sentiment_price_correlation string")
     counts = impact.groupBy("sentiment_price_correlation").agg(F.count(F.lit(1)).alias("rows"))
     j = labels.join(counts, "sentiment_price_correlation", "left").fillna(0, ["rows"])
-    total = F.sum("rows").over(_ALL)
+    total = F.sum("rows").over(_all())
     share = F.when(total > 0, F.col("rows") / total).otherwise(F.lit(0.0))
     j = j.select("sentiment_price_correlation", F.col("rows").cast("bigint").alias("rows"),
                  share.cast("double").alias("share"))
-    pos = F.max(F.when(F.col("sentiment_price_correlation") == "positive_correlation", F.col("share"))).over(_ALL)
+    pos = F.max(F.when(F.col("sentiment_price_correlation") == "positive_correlation", F.col("share"))).over(_all())
     return j.withColumn("tracks_price", F.coalesce(pos > 0.5, F.lit(False)))
 
 
