@@ -38,6 +38,7 @@ class PartitionedTable:
         self.partition_col = partition_col
         self.partition_expr = partition_expr
         self.keys = keys
+        self._schema = None
 
     def read_all(self) -> DataFrame | None:
         """Every column, the partition column included; ``None`` before the first write."""
@@ -50,13 +51,23 @@ class PartitionedTable:
             return None
 
     def read(self) -> DataFrame | None:
+        """The table's columns; empty after a write of no rows, ``None`` if never written."""
         df = self.read_all()
-        return None if df is None else df.select(*self.columns)
+        if df is None:
+            if self._schema is None:
+                return None
+            df = self.wh.spark.createDataFrame([], self._schema)
+        return df.select(*self.columns)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        if self.partition_col in rows.columns:
-            return rows.select(*self.columns)
-        return rows.select(*self.columns, self.partition_expr.alias(self.partition_col))
+        if self.partition_col in self.columns:
+            out = rows.select(*self.columns)
+        elif self.partition_col in rows.columns:
+            out = rows.select(*self.columns, self.partition_col)
+        else:
+            out = rows.select(*self.columns, self.partition_expr.alias(self.partition_col))
+        self._schema = out.schema
+        return out
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         """Write a batch to the table's staging folder and continue from the files."""
