@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import ingest as I
 from tidemark.operators import models as M
@@ -91,7 +92,9 @@ class StreamCollection:
     def _own(self) -> DataFrame | None:
         if not self.wh.exists("collections", self.name):
             return None
-        return self.wh.spark.read.parquet(self.wh.path("collections", self.name))
+        # An explicit schema also reads a collection no batch has added to yet.
+        schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return self.wh.spark.read.schema(schema).parquet(self.wh.path("collections", self.name))
 
     def stored_before(self, batch_id: int) -> DataFrame:
         """Seed documents and those added by batches before ``batch_id``."""
