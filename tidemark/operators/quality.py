@@ -116,6 +116,21 @@ def source_freshness(tables: dict[str, DataFrame], now: Column, column: str = "p
         .when(age > warn_hours * 3600, "warn").otherwise("pass").alias("status"))
 
 
+def single_pass_checks(df: DataFrame, table_name: str, not_null: list[str],
+                       accepted: list[tuple[str, list[str]]]) -> DataFrame:
+    """Failure counts of a table's not-null and accepted-value checks from one aggregation."""
+    specs = [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+    specs += [("accepted_values", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(v)))
+              for c, v in accepted]
+    wide = df.agg(*[e.cast("bigint").alias(f"f{i}") for i, (_, _, e) in enumerate(specs)])
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("check_type"), F.lit(c).alias("column_name"),
+                 F.col(f"f{i}").alias("failures"))
+        for i, (kind, c, _) in enumerate(specs)])).alias("r")
+    return wide.select(cells).select(
+        "r.check_type", F.lit(table_name).alias("table_name"), "r.column_name", "r.failures")
+
+
 def check_summary(tables: dict[str, DataFrame], only: list[str] | None = None) -> DataFrame:
     """One row per declared constraint check on the given tables: failures and status.
 
@@ -123,20 +138,15 @@ def check_summary(tables: dict[str, DataFrame], only: list[str] | None = None) -
     relationship check runs when both of its tables are present.
     """
     present = [t for t in NOT_NULL if t in tables and (only is None or t in only)]
-    nn = not_null_results(tables, present).select(
-        F.lit("not_null").alias("check_type"), "table_name", "column_name",
-        F.col("null_count").alias("failures"))
-    parts = [nn]
+    # Not-null and accepted-value checks of a table share one scan.
+    parts = [single_pass_checks(tables[t], t, NOT_NULL[t],
+                                [(c, v) for tt, c, v in ACCEPTED if tt == t]) for t in present]
+    nn = parts[0]
     uq = [(t, c) for t, c in UNIQUE if t in present]
     for t, c in uq:
         parts.append(check_unique(tables[t], t, c).groupBy("table_name", "column_name").agg(
             F.count(F.lit(1)).alias("failures")).select(
             F.lit("unique").alias("check_type"), "table_name", "column_name", "failures"))
-    for t, c, v in ACCEPTED:
-        if t in present:
-            parts.append(check_accepted_values(tables[t], t, c, v).groupBy(
-                "table_name", "column_name").agg(F.sum("rows").alias("failures")).select(
-                F.lit("accepted_values").alias("check_type"), "table_name", "column_name", "failures"))
     child, col, parent, _ = RELATIONSHIPS[0]
     if child in present and parent in tables:
         parts.append(relationship_results(tables).agg(F.sum("rows").alias("failures")).select(

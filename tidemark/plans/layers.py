@@ -22,7 +22,7 @@ from tidemark.sources.tables import read_source
 RECIPES = {
     "stg_candles": (["raw_klines"], lambda t: M.stage_candles(t["raw_klines"]), None),
     "stg_news": (["raw_news"], lambda t: M.stage_news(t["raw_news"]), None),
-    "daily_ohlcv": (["stg_candles"], lambda t: M.daily_ohlcv(t["stg_candles"]), ["trade_date"]),
+    "daily_ohlcv": (["stg_candles"], lambda t: M.daily_ohlcv(t["stg_candles"]), None),
     "news_enriched": (["stg_news"], lambda t: M.enrich_news(t["stg_news"]), None),
     "market_overview": (["daily_ohlcv"], lambda t: M.market_overview(t["daily_ohlcv"]), None),
     "news_impact": (["news_enriched", "daily_ohlcv"],

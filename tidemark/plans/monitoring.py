@@ -100,24 +100,34 @@ def run_dimension_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- the quality report ----------------------------------------------------------------
 def anomaly_summary(tables: dict[str, DataFrame], only: list[str]) -> DataFrame:
-    """One row per declared anomaly check on the given tables: anomalous buckets found."""
+    """One row per declared anomaly check on the given tables: anomalous buckets found.
+
+    A table's column and all-column checks share one scored series (the
+    column checks are slices of it), so each table's statistics are computed once.
+    """
     parts = []
-    for table, check, arg in ANOMALY_CHECKS:
-        if table not in only:
-            continue
+    for table in [t for t in BUCKETS if t in only]:
+        checks = [(check, arg) for t, check, arg in ANOMALY_CHECKS if t == table]
         df, bucket = tables[table], BUCKETS[table]()
-        if check == "volume_anomalies":
-            found = An.volume_anomalies({table: (df, bucket)})
-        elif check == "all_columns_anomalies":
-            found = An.all_columns_anomalies({table: (df, bucket)})
-        elif check == "column_anomalies":
-            found = An.column_anomalies(df, bucket, arg)
-        else:
-            found = An.dimension_anomalies({table: (df, arg, bucket)})
-        label = ",".join(arg) if arg else None
-        parts.append(found.agg(F.count_if("is_anomaly").cast("bigint").alias("failures")).select(
-            F.lit(check).alias("check_type"), F.lit(table).alias("table_name"),
-            F.lit(label).cast("string").alias("column_name"), "failures"))
+        column_checks = [(c, a) for c, a in checks if c in ("all_columns_anomalies", "column_anomalies")]
+        if column_checks:
+            scored = An.all_columns_anomalies({table: (df, bucket)})
+            flags = []
+            for check, arg in column_checks:
+                hit = F.col("is_anomaly")
+                if arg:
+                    hit = hit & F.col("column_name").isin(arg)
+                flags.append((check, ",".join(arg) if arg else None, F.count_if(hit)))
+            parts.append(_as_rows(scored, table, flags))
+        for check, arg in checks:
+            if check == "volume_anomalies":
+                found = An.volume_anomalies({table: (df, bucket)})
+            elif check == "dimension_anomalies":
+                found = An.dimension_anomalies({table: (df, arg, bucket)})
+            else:
+                continue
+            parts.append(_as_rows(found, table, [(check, ",".join(arg) if arg else None,
+                                                 F.count_if("is_anomaly"))]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -125,6 +135,16 @@ def anomaly_summary(tables: dict[str, DataFrame], only: list[str]) -> DataFrame:
                       F.when(F.col("failures") == 0, "pass").otherwise("warn").alias("status"))
 
 
+def _as_rows(found: DataFrame, table: str, flags: list[tuple[str, str | None, Column]]) -> DataFrame:
+    """Several failure counts of one result table from one aggregation, as check rows."""
+    wide = found.agg(*[e.cast("bigint").alias(f"f{i}") for i, (_, _, e) in enumerate(flags)])
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_type"), F.lit(table).alias("table_name"),
+                 F.lit(label).cast("string").alias("column_name"), F.col(f"f{i}").alias("failures"))
+        for i, (check, label, _) in enumerate(flags)])).alias("r")
+    return wide.select(cells).select("r.*")
+
+
 def quality_results(tables: dict[str, DataFrame], only: list[str]) -> DataFrame:
     """Every declared check on ``only``: status, totals and whether the next layer may run.
 
