@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.sources.schemas import CANDLE_DOC, NEWS_DOC, PARSED_CANDLE, PARSED_ENTRY
 
@@ -144,3 +144,24 @@ def upsert_raw(raw: DataFrame, batch: DataFrame) -> DataFrame:
 def load_raw(docs: DataFrame, raw: DataFrame, process_at: datetime) -> DataFrame:
     """New envelope rows for documents not yet loaded (the increment, not the whole table)."""
     return to_raw_envelope(extract_unloaded(docs, raw), process_at)
+
+
+def rejection_report(candle_parsed: DataFrame, feed_parsed: DataFrame) -> DataFrame:
+    """Payloads per feed, series or source, fetch day and outcome, with each reason's share.
+
+    ``reason`` is NULL for accepted payloads, so the accepted count and every
+    rejection reason come out of one aggregation; the share is against all
+    payloads of the same (feed, group, day).
+    """
+    candles = candle_parsed.select(
+        F.lit("candles").alias("feed"),
+        F.concat_ws("/", F.upper("symbol"), "interval").alias("group_key"), "fetched_at", "reason")
+    feeds = feed_parsed.select(F.lit("news").alias("feed"), F.col("source").alias("group_key"),
+                               "fetched_at", "reason")
+    counted = candles.unionByName(feeds).groupBy(
+        "feed", "group_key", F.to_date("fetched_at").alias("fetch_date"),
+        F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("payloads"))
+    per_group = Window.partitionBy("feed", "group_key", "fetch_date")
+    return counted.select(
+        "*", (F.col("payloads") / F.sum("payloads").over(per_group)).cast("double").alias("share"))

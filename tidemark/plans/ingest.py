@@ -259,3 +259,10 @@ def run_collect_news(spark: SparkSession, source_dir: str) -> DataFrame:
     coll = DocumentCollection(wh, "news_docs", NEWS_DOC, table_path(source_dir, "news_docs"))
     collect_news(read_source(spark, source_dir, "rss_payloads"), coll)
     return coll.appended()
+
+
+def run_payload_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted and rejected poll and feed payloads per series or source, day and reason."""
+    return I.rejection_report(
+        C.parse_candle_payloads(read_source(spark, source_dir, "kline_payloads")),
+        Fd.parse_feed_payloads(read_source(spark, source_dir, "rss_payloads")))
