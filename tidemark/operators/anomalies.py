@@ -23,6 +23,7 @@ WINDOW_BUCKETS = 14
 MIN_BUCKETS = 7
 Z_LIMIT = 3.0
 
+
 def score(series: DataFrame, keys: list[str], value: str, bucket: str = "bucket",
           window: int = WINDOW_BUCKETS, min_buckets: int = MIN_BUCKETS,
           z_limit: float = Z_LIMIT) -> DataFrame:
