@@ -133,8 +133,10 @@ def enriched_news_table(wh: Warehouse) -> PartitionedTable:
 
 
 def daily_table(wh: Warehouse) -> PartitionedTable:
-    return PartitionedTable(wh, "ods", "daily_ohlcv", M.DAILY_COLUMNS, "trade_date",
-                            F.col("trade_date"), ["symbol", "trade_date"])
+    # Daily bars are small (symbols x days): month partitions keep files few while a
+    # lookback refresh still rewrites only the latest one or two months.
+    return PartitionedTable(wh, "ods", "daily_ohlcv", M.DAILY_COLUMNS, "trade_month",
+                            F.trunc("trade_date", "month"), ["symbol", "trade_date"])
 
 
 def update_staged_candles(raw: DataFrame, table: PartitionedTable) -> DataFrame:
