@@ -200,7 +200,9 @@ def daily_batch_writer(wh: Warehouse, table: PartitionedTable, lookback_days: in
         seen_all = wh.overwrite_partitions(
             M.stage_candles(raw).withColumn("batch_id", F.lit(batch_id)),
             "stg", "stream_seen_candles", ["batch_id"])
-        this_batch = seen_all.where(F.col("batch_id") == batch_id)
+        # Only candles that form a bar move the table's latest day.
+        this_batch = seen_all.where((F.col("batch_id") == batch_id) & F.col("symbol").isNotNull()
+                                    & F.col("open_time").isNotNull())
         seen = seen_all.where(F.col("batch_id") <= batch_id).drop("batch_id")
         target = table.read()
         latest = None if target is None else target.agg(F.max("trade_date")).first()[0]
