@@ -83,3 +83,23 @@ def test_market_overview_keeps_latest_day_per_symbol(spark):
     assert row["last_update_date"].isoformat() == "2025-01-10"
     assert row["current_price"] == Decimal("21")
     assert row["trend_indicator"] == "uptrend"
+
+
+def test_candle_revisions_show_the_kept_partial_copy(spark):
+    from tidemark.operators.diagnostics import candle_revisions
+    from tidemark.sources.schemas import CANDLE_DOC
+    t = ts("2025-01-01T00:00:00")
+    close_t = ts("2025-01-01T00:00:59")
+    # Made-up documents: one candle stored while open and again when complete, one stored once.
+    rows = [("a", "AAA", "1m", t, close_t, Decimal(1), Decimal(1), Decimal(1), Decimal("1.5"), Decimal(3),
+             None, 1, None, None, ts("2025-01-01T00:00:30")),
+            ("b", "AAA", "1m", t, close_t, Decimal(1), Decimal(1), Decimal(1), Decimal("1.7"), Decimal(5),
+             None, 2, None, None, ts("2025-01-01T00:01:05")),
+            ("c", "BBB", "1m", t, close_t, Decimal(1), Decimal(1), Decimal(1), Decimal(1), Decimal(1),
+             None, 1, None, None, ts("2025-01-01T00:01:00"))]
+    got = candle_revisions(spark.createDataFrame(rows, CANDLE_DOC)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r["symbol"] == "AAA" and r["documents"] == 2
+    assert r["first_close"] == Decimal("1.5") and r["last_close"] == Decimal("1.7")
+    assert r["first_stored_open"] is True and r["close_changed"] is True

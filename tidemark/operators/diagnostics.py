@@ -2,11 +2,14 @@
 
 * candles that arrive after the daily table's one-day lookback has moved on,
 * candle keys that would collide if the symbol were left out of the key,
-* symbol-days that mix candle lengths, which the daily rollup would add together.
+* symbol-days that mix candle lengths, which the daily rollup would add together,
+* candles stored more than once, whose first (possibly partial) copy is the one kept.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Candle lengths in increasing duration; anything else sorts after them by text.
@@ -66,3 +69,28 @@ def mixed_interval_days(candles: DataFrame) -> DataFrame:
     return (g.where(F.size("_iv") > 1)
             .select("symbol", "trade_date", F.transform(F.array_sort("_iv"), lambda s: s["i"]).alias("intervals"),
                     "candles_count", "total_volume", "volume_1m"))
+
+
+def candle_revisions(docs: DataFrame, keys=("symbol", "interval", "open_time")) -> DataFrame:
+    """Candles stored more than once under the same key, with the first and last stored values.
+
+    First write wins in the collection, so a candle first stored while still open
+    keeps its partial close; the later copies show what it should have been.  One
+    aggregation per key (first and last by ``created_at``, then ``_id``), partial on
+    the map side; a key's copies are never gathered into a list.
+    """
+    keys = list(keys)
+    order = F.struct("created_at", "_id")
+    g = docs.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min("created_at").alias("first_stored_at"),
+        F.max("created_at").alias("last_stored_at"),
+        F.min_by("close", order).alias("first_close"),
+        F.max_by("close", order).alias("last_close"),
+        F.min_by("volume", order).alias("first_volume"),
+        F.max_by("volume", order).alias("last_volume"),
+        F.min_by(F.col("created_at") < F.col("close_time"), order).alias("first_stored_open"))
+    return g.where(F.col("documents") > 1).select(
+        *keys, "documents", "first_stored_at", "last_stored_at", "first_close", "last_close",
+        "first_volume", "last_volume", "first_stored_open",
+        (~F.col("first_close").eqNullSafe(F.col("last_close"))).alias("close_changed"))

@@ -277,3 +277,8 @@ def run_layer_row_counts(spark, source_dir):
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def run_candle_revisions(spark, source_dir):
+    """Candles stored more than once, with how their close changed."""
+    return D.candle_revisions(Layers(spark, source_dir)["kline_docs"])
