@@ -94,3 +94,23 @@ def candle_revisions(docs: DataFrame, keys=("symbol", "interval", "open_time"))
         *keys, "documents", "first_stored_at", "last_stored_at", "first_close", "last_close",
         "first_volume", "last_volume", "first_stored_open",
         (~F.col("first_close").eqNullSafe(F.col("last_close"))).alias("close_changed"))
+
+
+def storage_lag(docs: DataFrame, lookback_days: int = 1) -> DataFrame:
+    """Per symbol and candle day: how long after closing its candles were stored.
+
+    ``stored_while_open`` counts candles stored before their close time (partial
+    values); ``stored_after_lookback`` counts those stored once the day had left the
+    daily table's lookback (on or after the day's end plus ``lookback_days``), which
+    an incremental refresh would not pick up.  One aggregation, partial on the map side.
+    """
+    lag = F.timestamp_diff("SECOND", F.col("close_time"), F.col("created_at"))
+    day = F.to_date("open_time")
+    past_lookback = F.col("created_at") >= F.date_add(day, lookback_days + 1).cast("timestamp_ntz")
+    return (docs.where(F.col("symbol").isNotNull() & F.col("open_time").isNotNull())
+            .groupBy("symbol", day.alias("trade_date")).agg(
+                F.count(F.lit(1)).alias("candles"),
+                F.avg(lag.cast("double")).alias("avg_lag_seconds"),
+                F.max(lag).alias("max_lag_seconds"),
+                F.count_if(F.col("created_at") < F.col("close_time")).alias("stored_while_open"),
+                F.count_if(past_lookback).alias("stored_after_lookback")))

@@ -282,3 +282,8 @@ def run_layer_row_counts(spark, source_dir):
 def run_candle_revisions(spark, source_dir):
     """Candles stored more than once, with how their close changed."""
     return D.candle_revisions(Layers(spark, source_dir)["kline_docs"])
+
+
+def run_storage_lag(spark, source_dir):
+    """Per symbol and day, how late candles were stored and how many missed the lookback."""
+    return D.storage_lag(Layers(spark, source_dir)["kline_docs"])
