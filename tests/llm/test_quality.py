@@ -1,0 +1,36 @@
+"""Co-trained quality views measured on labels that training has not seen; all texts are made up."""
+
+import random
+
+from tidemark.llm.quality import score_documents, train
+
+DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
+
+
+def test_held_out_labels_and_odd_rows(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("aeioustrnl") for _ in range(rng.randrange(2, 8)))
+    docs, labels = [], []
+    for i in range(900):
+        words, kind = [word() for _ in range(rng.randrange(20, 90))], rng.choice(["good", "good", "rude", "loud"])
+        if kind == "rude":
+            for _ in range(3):
+                words.insert(rng.randrange(len(words)), rng.choice(["grobble", "snurfel"]))
+        text = " ".join(words) if kind != "loud" else "!! ".join(words).upper()
+        docs.append((i, text, "en", "spam" if kind != "good" and rng.random() < 0.5 else "news", "x"))
+        labels.append((i, int(kind != "loud"), int(kind == "rude")))
+    odd = [(2000, None, None, None, None), (2001, "", "en", None, None), (None, "no id", "en", "news", None), (0, "again", "en", "news", None), (2002, "la " * 30000, "", "", "")]
+    table = spark.createDataFrame(docs + odd, DOCS)
+    known = spark.createDataFrame([x for x in labels if x[0] % 3] + [(5000, 1, None), (None, 0, 0), (5001, None, None)], "doc_id long, quality int, toxic int")
+    scored = score_documents(table, train(table, known, rounds=2, exchanged=50)).collect()
+    assert len(scored) == len(docs + odd) and all(0 <= r.unfit_score <= 1 for r in scored)
+    got = {r.doc_id: r.unfit_score >= 0.5 for r in scored if r.text != "again"}
+    unseen = [x for x in labels if x[0] % 3 == 0]
+    assert sum(got[i] == (q == 0 or t == 1) for i, q, t in unseen) > 0.95 * len(unseen)
+
+
+def test_without_labels_everything_is_fit(spark):
+    table = spark.createDataFrame([(1, "text", "en", "a", "x")], DOCS)
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [r.unfit_score for r in score_documents(table, train(table, none)).collect()] == [0.5]
+    assert score_documents(table.limit(0), train(table.limit(0), none)).count() == 0
