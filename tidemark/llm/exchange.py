@@ -64,6 +64,24 @@ def pack(doc: np.ndarray, key: np.ndarray, parts: int, mark: np.ndarray | None =
         ["part", "docs", "counts", "keys", "marks"])
 
 
+def gathered(batches: Iterator[pa.RecordBatch], width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All keys and documents of one part, if it has any; marks are left out."""
+    for key, doc, _ in gathered_with_marks(batches, width):
+        yield key, doc
+
+
+def gathered_with_marks(batches: Iterator[pa.RecordBatch], width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All keys, documents and marks of one part, if it has any."""
+    keys, docs, marks = [], [], []
+    for batch in batches:
+        for d, c, k, m in zip(*(batch.column(i).to_pylist() for i in range(1, 5)), strict=True):
+            docs.append(np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)))
+            keys.append(_from_bytes(k, width))
+            marks.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
+    if keys:
+        yield np.concatenate(keys), np.concatenate(docs), np.concatenate(marks)
+
+
 def look_up(packed: DataFrame, parts: int,
             choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int = 8) -> DataFrame:
     """Bring equal keys together and send each document the keys that `choose` picks.
@@ -73,27 +91,16 @@ def look_up(packed: DataFrame, parts: int,
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, marks = [], [], []
-        for batch in batches:
-            for d, c, k, m in zip(*(batch.column(i).to_pylist() for i in range(1, 5)), strict=True):
-                counts = np.frombuffer(c, np.int32)
-                docs.append(np.repeat(np.frombuffer(d, np.int64), counts))
-                keys.append(_from_bytes(k, width))
-                marks.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
-        if not keys:
-            return
-        key, doc, mark = np.concatenate(keys), np.concatenate(docs), np.concatenate(marks)
-        del keys, docs, marks
-        picked = choose(key, doc, mark)
-        key, doc = key[picked], doc[picked]
-        order = np.argsort(doc, kind="stable")
-        key, doc = key[order], doc[order]
-        edge = np.append(np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)), len(doc))
-        for at in range(0, len(edge) - 1, 20_000):
-            some = edge[at:at + 20_001]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[some[:-1]]), pa.array([_to_bytes(np.unique(key[a:b]), width) for a, b in zip(some[:-1], some[1:], strict=True)], pa.binary())],
-                ["doc_key", "found"])
+        for key, doc, mark in gathered_with_marks(batches, width):
+            picked = choose(key, doc, mark)
+            key, doc = key[picked], doc[picked]
+            order = np.argsort(doc, kind="stable")
+            key, doc = key[order], doc[order]
+            edge = np.append(np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)), len(doc))
+            for at in range(0, len(edge) - 1, 20_000):
+                some = edge[at:at + 20_001]
+                found = [_to_bytes(np.unique(key[a:b]), width) for a, b in zip(some[:-1], some[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(doc[some[:-1]]), pa.array(found, pa.binary())], ["doc_key", "found"])
 
     found = packed.repartitionById(parts, F.col("part")).mapInArrow(answer, FOUND)
     return found.groupBy("doc_key").agg(F.collect_list("found").alias("found"))
