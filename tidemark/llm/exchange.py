@@ -41,23 +41,24 @@ def _from_bytes(data: bytes, width: int) -> np.ndarray:
 
 
 def pack(doc: np.ndarray, key: np.ndarray, parts: int, mark: np.ndarray | None = None,
-         width: int = 8) -> pa.RecordBatch:
+         width: int = 8, mark_width: int = 0) -> pa.RecordBatch:
     """Rows of the packed form: per part the documents, their key counts, keys and marks.
 
     Entries of one document must lie together.  The upper bits of a hash pick its part; the
-    lowest `width` bytes are sent.  Marks are flags that travel with the keys.
+    lowest `width` bytes are sent.  Marks travel with the keys: flags, or with `mark_width` the
+    lowest bytes of a second hash.
     """
     part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
     doc, key, part = doc[order], key[order], part[order]
-    mark = np.zeros(len(key), np.uint8) if mark is None else mark[order].astype(np.uint8)
+    mark = np.zeros(len(key), np.uint8) if mark is None else mark[order]
     edge = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     rows: list[tuple] = []
     for a, b in zip(edge[:-1], edge[1:], strict=True) if len(key) else ():
         turn = np.flatnonzero(np.diff(doc[a:b], prepend=doc[a] - 1))
         counts = np.diff(turn, append=b - a).astype(np.int32)
         rows.append((int(part[a]), doc[a:b][turn].tobytes(), counts.tobytes(), _to_bytes(key[a:b], width),
-                     np.packbits(mark[a:b]).tobytes()))
+                     _to_bytes(mark[a:b], mark_width) if mark_width else np.packbits(mark[a:b].astype(bool)).tobytes()))
     columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)],
@@ -70,29 +71,34 @@ def gathered(batches: Iterator[pa.RecordBatch], width: int = 8) -> Iterator[tupl
         yield key, doc
 
 
-def gathered_with_marks(batches: Iterator[pa.RecordBatch], width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def gathered_with_marks(batches: Iterator[pa.RecordBatch], width: int = 8, mark_width: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All keys, documents and marks of one part, if it has any."""
     keys, docs, marks = [], [], []
     for batch in batches:
         for d, c, k, m in zip(*(batch.column(i).to_pylist() for i in range(1, 5)), strict=True):
             docs.append(np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)))
             keys.append(_from_bytes(k, width))
-            marks.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
+            marks.append(_from_bytes(m, mark_width) if mark_width else np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
     if keys:
         yield np.concatenate(keys), np.concatenate(docs), np.concatenate(marks)
 
 
 def look_up(packed: DataFrame, parts: int,
-            choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int = 8) -> DataFrame:
+            choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int = 8, mark_width: int = 0,
+            key_width: int | None = None) -> DataFrame:
     """Bring equal keys together and send each document the keys that `choose` picks.
 
-    `choose(key, doc, mark)` gets all entries of one part and returns a flag for each.  The
-    result has one row per document with its distinct picked keys; others have no row.
+    `choose(key, doc, mark)` gets all entries of one part and returns a flag for each, or the
+    value to send back for each, where 0 sends nothing.  The result has one row per document
+    with its distinct picked keys or values, `width` bytes each; others have no row.  Keys
+    were packed with `key_width` bytes if that differs.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, doc, mark in gathered_with_marks(batches, width):
+        for key, doc, mark in gathered_with_marks(batches, key_width or width, mark_width):
             picked = choose(key, doc, mark)
+            if picked.dtype != bool:
+                key, picked = picked, picked != 0
             key, doc = key[picked], doc[picked]
             order = np.argsort(doc, kind="stable")
             key, doc = key[order], doc[order]

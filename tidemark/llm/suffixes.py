@@ -5,20 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
+def suffix_array(text: np.ndarray, symbols: int, family: np.ndarray | None = None) -> np.ndarray:
     """Start positions of all suffixes in sorted order, by prefix doubling.
 
     `text` holds numbers below `symbols`; a suffix that is a prefix of another comes first.
-    Only groups that are still tied are sorted again, with twice the depth each time.
+    With `family`, a number for each place, suffixes are ordered by it first.  Only groups that are still tied are sorted again, with twice the depth each time.
     """
     n = len(text)
     if n == 0:
         return np.zeros(0, np.int64)
     bits = max(1, int(symbols).bit_length())
-    depth = max(1, 63 // bits)
+    depth = max(1, (63 - (int(family.max()).bit_length() if family is not None else 0)) // bits)
     padded = np.zeros(n + depth, np.uint64)
     padded[:n] = text.astype(np.uint64) + np.uint64(1)
-    key = np.zeros(n, np.uint64)
+    key = np.zeros(n, np.uint64) if family is None else family.astype(np.uint64)
     for i in range(depth):
         key = key << np.uint64(bits) | padded[i:i + n]
     order = np.argsort(key, kind="stable")

@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -124,7 +124,7 @@ def words(part: Slice, kind: np.ndarray = SPACED, lower: bool = False) -> Words:
     cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]
     if len(cuts):
         start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
-    return Words(start, end, span_hashes(_BYTE_VALUES[data], start, end), np.searchsorted(start, part.start))
+    return Words(start, end, span_hashes(BYTE_VALUES[data], start, end), np.searchsorted(start, part.start))
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
