@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tidemark.llm.decontaminate import mark_benchmark_text
+from tidemark.llm.decontaminate import mark_benchmark_text, remove_benchmark_text
 from tidemark.llm.suffixes import suffix_array
 
 
@@ -41,6 +41,14 @@ def test_matches_brute_force(spark, documents):
     assert all(r.n_hit == sum(s.end - s.start for s in r.spans) for r in got)
 
 
+def test_removal_cuts_only_the_spans(spark, documents):
+    bench = spark.createDataFrame([(1, "one Two three"), (2, "three four five")], "item_id long, text string")
+    rows = [(1, "É, one two, three four FIVE. End"), (2, "one two"), (3, None), (4, "one two three"), (4, "x one-two-three!")]
+    got = remove_benchmark_text(documents(rows), bench, 3)
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(1, "É, . End"), (2, "one two"), (3, ""), (4, ""), (4, "x !")]
+    assert got.columns == documents(rows).columns
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in mark_benchmark_text(documents([(1, "a b"), (1, "a b")]), none).collect()] == [0, 0]

@@ -8,16 +8,17 @@ to the tasks in blocks of bounded size, however large it is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.suffixes import FmIndex
-from tidemark.llm.text import ALPHANUMERIC, covered, runs, slices, words
+from tidemark.llm.text import ALPHANUMERIC, Slice, Words, covered, runs, slices, words
 
 BLOCK_BYTES = 16 << 20  # test text in one broadcast block
 SHARD_WORDS = 2_000_000  # words under one index, unless one document holds more
@@ -90,28 +91,21 @@ def search_shard(hashes: np.ndarray, first: np.ndarray, p: Phrases) -> tuple[np.
     return origin[index.locate(rows)], p.length[phrase], phrase
 
 
-def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Per document, the words that lie inside any `size`-word window of a benchmark item.
-
-    Takes docs (doc_id, text) and benchmark (item_id, text); other columns are ignored.  Words
-    are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.  An item with
-    fewer words is one window; one without words matches nothing.  Returns doc_id, n_words,
-    n_hit, spans (merged hit spans: first word and the word after the last) and items (ids of
-    the items found, as strings; an item without an id marks words but is not listed).  A null
-    text has no words; each row of docs gives one row, repeated ids included.
-    """
-    spark = docs.sparkSession
+def _search(docs: DataFrame, benchmark: DataFrame, size: int, answer: Callable, schema: T.StructType) -> DataFrame:
+    """Run `answer` on every shard: it gets rows, words, hit flags and the items found per row."""
     benchmark = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(total / BLOCK_BYTES)
-    sent = [spark.sparkContext.broadcast(prepare_phrases(
+    sent = [docs.sparkSession.sparkContext.broadcast(prepare_phrases(
         benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow(), size)) for b in range(blocks)]
+    at_text = docs.columns.index("text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, hashes, counts = [], [], []
+        held: list[tuple[pa.RecordBatch, Slice, Words]] = []
 
-        def flush() -> pa.RecordBatch:
-            own, first = np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        def flush() -> Iterator[pa.RecordBatch]:
+            own = np.concatenate([w.hash for _, _, w in held])
+            first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(w.first) for _, _, w in held]))])
             hit, items = np.zeros(len(own), bool), [set() for _ in first[1:]]
             for block in sent:
                 p = block.value
@@ -120,33 +114,68 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10) -
                 doc = np.searchsorted(first, at, "right") - 1
                 for d, f in np.unique(np.stack([doc, phrase], 1), axis=0).tolist():
                     items[d].update(p.names[x] for x in p.items[p.item_start[f]:p.item_start[f + 1]])
-            n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[first])
-            spans = []
-            for i, n in enumerate(n_hit.tolist()):
-                a, b = runs(hit[first[i]:first[i + 1]]) if n else ((), ())
-                spans.append([{"start": int(x), "end": int(y)} for x, y in zip(a, b, strict=True)])
-            out = pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(ids), pa.array(np.diff(first)), pa.array(n_hit),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
-                ["doc_id", "n_words", "n_hit", "spans", "items"])
-            ids.clear(), hashes.clear(), counts.clear()
-            return out
+            word = row = 0
+            for rows, part, w in held:
+                yield answer(rows, part, w, hit[word:word + len(w.hash)], items[row:row + len(part.rows)])
+                word, row = word + len(w.hash), row + len(part.rows)
+            held.clear()
 
         for batch in batches:
-            for part in slices(batch.column(1)):
-                w = words(part, ALPHANUMERIC, lower=True)
-                ids.append(batch.column(0)[part.rows.start:part.rows.stop])
-                hashes.append(w.hash)
-                counts.append(np.diff(w.first))
-                if sum(map(len, hashes)) >= SHARD_WORDS:
-                    yield flush()
-        if ids:
-            yield flush()
-
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, "
-              "spans array<struct<start: long, end: long>>, items array<string>")
+            for part in slices(batch.column(at_text)):
+                held.append((batch.slice(part.rows.start, len(part.rows)), part, words(part, ALPHANUMERIC, lower=True)))
+                if sum(len(w.hash) for _, _, w in held) >= SHARD_WORDS:
+                    yield from flush()
+        if held:
+            yield from flush()
+
+    return docs.mapInArrow(scan, schema)
+
+
+def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Per document, the words that lie inside any `size`-word window of a benchmark item.
+
+    Takes docs (doc_id, text) and benchmark (item_id, text); other columns are ignored.  Words
+    are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.  An item with
+    fewer words is one window; one without words matches nothing.  Returns doc_id, n_words,
+    n_hit, spans (merged hit spans: first word and the word after the last) and items (ids of
+    the items found, as strings; an item without an id marks words but is not listed).  A null
+    text has no words; each row of docs gives one row, repeated ids included.
+    """
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
+        "n_words long, n_hit long, spans array<struct<start: long, end: long>>, items array<string>").fields])
+
+    def answer(rows: pa.RecordBatch, part: Slice, w: Words, hit: np.ndarray, items: list[set]) -> pa.RecordBatch:
+        n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[w.first])
+        spans = []
+        for i, n in enumerate(n_hit.tolist()):
+            a, b = runs(hit[w.first[i]:w.first[i + 1]]) if n else ((), ())
+            spans.append([{"start": int(x), "end": int(y)} for x, y in zip(a, b, strict=True)])
+        return pa.RecordBatch.from_arrays(
+            [rows.column(0), pa.array(np.diff(w.first)), pa.array(n_hit),
+             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+             pa.array([sorted(x) for x in items], pa.list_(pa.string()))], schema.names)
+
+    return _search(docs.select("doc_id", "text"), benchmark, size, answer, schema)
+
+
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Cut the spans that `mark_benchmark_text` finds out of `text`; all rows and other columns stay as they are.
+
+    A span goes from its first word to its last, with what stands between them.
+    """
+
+    def answer(rows: pa.RecordBatch, part: Slice, w: Words, hit: np.ndarray, _: list[set]) -> pa.RecordBatch:
+        at = rows.schema.get_field_index("text")
+        if not hit.any():
+            return rows
+        texts, raw = rows.column(at).to_pylist(), part.data.tobytes()
+        for i in np.unique(w.doc()[hit]).tolist():
+            a, b = runs(hit[w.first[i]:w.first[i + 1]])
+            cuts = [part.start[i], *np.stack([w.start[w.first[i] + a], w.end[w.first[i] + b - 1]], 1).ravel().tolist(), part.start[i + 1]]
+            texts[i] = b"".join(raw[x:y] for x, y in zip(cuts[::2], cuts[1::2], strict=True)).decode()
+        return rows.set_column(at, "text", pa.array(texts, rows.column(at).type))
+
+    return _search(docs, benchmark, size, answer, docs.schema)
 
 
 def run_benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
