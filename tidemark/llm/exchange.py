@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import mix
+
 PACKED = "part int, docs binary, counts binary, keys binary, marks binary"
 FOUND = "doc_key long, found binary"
 
@@ -41,14 +43,14 @@ def _from_bytes(data: bytes, width: int) -> np.ndarray:
 
 
 def pack(doc: np.ndarray, key: np.ndarray, parts: int, mark: np.ndarray | None = None,
-         width: int = 8, mark_width: int = 0) -> pa.RecordBatch:
+         width: int = 8, mark_width: int = 0, home: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows of the packed form: per part the documents, their key counts, keys and marks.
 
-    Entries of one document must lie together.  The upper bits of a hash pick its part; the
-    lowest `width` bytes are sent.  Marks travel with the keys: flags, or with `mark_width` the
+    Entries of one document must lie together.  The upper bits of a hash pick its part, or those
+    of `home` if given; the lowest `width` bytes are sent.  Marks travel with the keys: flags, or with `mark_width` the
     lowest bytes of a second hash.
     """
-    part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part = (((key if home is None else home) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
     doc, key, part = doc[order], key[order], part[order]
     mark = np.zeros(len(key), np.uint8) if mark is None else mark[order]
@@ -100,24 +102,30 @@ def look_up(packed: DataFrame, parts: int,
             if picked.dtype != bool:
                 key, picked = picked, picked != 0
             key, doc = key[picked], doc[picked]
+            order = np.argsort(doc, kind="stable")
+            yield pack(doc[order], key[order], parts, width=width, home=mix(doc[order].view(np.uint64)))
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, doc in gathered(batches, width):
             order = np.argsort(doc, kind="stable")
             key, doc = key[order], doc[order]
-            edge = np.append(np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)), len(doc))
+            edge = np.append(np.flatnonzero(np.diff(doc, prepend=~doc[:1])), len(doc))
             for at in range(0, len(edge) - 1, 20_000):
                 some = edge[at:at + 20_001]
                 found = [_to_bytes(np.unique(key[a:b]), width) for a, b in zip(some[:-1], some[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(doc[some[:-1]]), pa.array(found, pa.binary())], ["doc_key", "found"])
 
-    found = packed.repartitionById(parts, F.col("part")).mapInArrow(answer, FOUND)
-    return found.groupBy("doc_key").agg(F.collect_list("found").alias("found"))
+    # Answers travel packed by document, as the questions did by key.
+    answers = packed.repartitionById(parts, F.col("part")).mapInArrow(answer, PACKED)
+    return answers.repartitionById(parts, F.col("part")).mapInArrow(deliver, FOUND)
 
 
 def tagged_keys(found: pa.Array, width: int = 8) -> np.ndarray:
     """The keys sent to the documents of a slice, each tagged with its document, sorted."""
     tagged = []
-    for doc, lists in enumerate(found.to_pylist()):
-        if lists:
-            tagged.append(tag(_from_bytes(b"".join(lists), width), np.uint64(doc)))
+    for doc, keys in enumerate(found.to_pylist()):
+        if keys:
+            tagged.append(tag(_from_bytes(keys, width), np.uint64(doc)))
     return np.sort(np.concatenate(tagged)) if tagged else np.zeros(0, np.uint64)
 
 
