@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ KEY_BYTES = 5  # of an anchor's hash within its part
 CONTEXT_BYTES = 6  # of a context's hash among the contexts of one anchor
 REPEATED, OPEN = np.uint64(1), np.uint64(2)
 SEPARATOR = 255  # never a byte of UTF-8
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 19  # of segments under one index, unless one anchor has more; small enough for a processor's cache
 SEGMENT = "part int, anchor long, doc_key long, start long, open boolean, segment binary"
 
 
@@ -189,17 +190,21 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                                               ["doc_key", "start", "end"])
 
         # Rows come sorted by anchor; an index is closed only between anchors.
+        pending = 0
         for batch in batches:
             turn = np.flatnonzero(np.diff(batch.column(1).to_numpy(), prepend=held[-1].column(1)[-1].as_py() if held else 0))
+            end = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(5)).to_numpy().astype(np.int64))])
             done = 0
             for at in turn.tolist():
-                if sum(x.nbytes for x in held) + batch.slice(done, at - done).nbytes >= INDEX_BYTES:
+                if pending + end[at] - end[done] >= INDEX_BYTES:
                     held.append(batch.slice(done, at - done))
                     yield index()
                     held.clear()
-                    done = at
-            held.append(batch.slice(done))
-        if held and sum(map(len, held)):
+                    pending, done = 0, at
+            if done < batch.num_rows:
+                held.append(batch.slice(done))
+                pending += end[-1] - end[done]
+        if held:
             yield index()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
