@@ -20,7 +20,7 @@ def millis_to_ntz(ms: Column) -> Column:
 
 def parse_rfc2822(text: Column) -> Column:
     """Parse RFC 2822 date text to UTC; NULL when absent, malformed or impossible."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, RFC2822, i)

@@ -81,6 +81,20 @@ def analysis_views(overview: DataFrame, impact: DataFrame, daily: DataFrame) ->
     return {"market_overview": market, "news_impact": news, "daily_agg": bars}
 
 
+def category_sentiment(news: DataFrame) -> DataFrame:
+    """Articles per publication day and category, in total and by sentiment class.
+
+    Categories are compared in lower case without white space at their ends; empty and NULL
+    terms are ignored, and an article counts once in each of its categories.
+    """
+    named = F.transform("categories", lambda c: F.regexp_replace(F.lower(c), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    terms = F.array_distinct(F.filter(named, lambda c: c != ""))
+    count = lambda kind: F.count_if(F.col("sentiment") == kind).alias(kind)
+    return (news.select("pub_date_only", "sentiment", F.explode(terms).alias("category"))
+            .groupBy("pub_date_only", "category")
+            .agg(F.count(F.lit(1)).alias("articles"), count("positive"), count("negative"), count("neutral")))
+
+
 def dataset_coverage(tables: dict[str, tuple[DataFrame, str, str | None]]) -> DataFrame:
     """Row count, distinct symbols and date range per table.
 

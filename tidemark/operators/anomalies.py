@@ -37,14 +37,17 @@ def score(series: DataFrame, keys: list[str], value: str, bucket: str = "bucket"
         "*",
         F.count(v).over(w).alias("_n"),
         F.avg(v).over(w).alias("baseline_mean"),
-        F.stddev_samp(v).over(w).alias("baseline_stddev"))
+        # A mean of equal fractions can differ from them by a rounding error; their minimum cannot.
+        F.min(v).over(w).alias("_low"),
+        F.when(F.min(v).over(w) == F.max(v).over(w), F.when(F.count(v).over(w) > 1, 0.0))
+        .otherwise(F.stddev_samp(v).over(w)).alias("baseline_stddev"))
     sd = F.col("baseline_stddev")
     z = F.when(sd != 0, (v - F.col("baseline_mean")) / sd)
     return (scored.where(F.col("_n") >= min_buckets)
             .withColumn("z_score", z)
-            .withColumn("is_anomaly", F.when(sd == 0, v != F.col("baseline_mean"))
+            .withColumn("is_anomaly", F.when(sd == 0, v != F.col("_low"))
                         .otherwise(F.abs(F.col("z_score")) > z_limit))
-            .drop("_n"))
+            .drop("_n", "_low"))
 
 
 def day_spine(first: str = "first_day", last: str = "last_day") -> Column:
@@ -190,8 +193,8 @@ def dimension_series(df: DataFrame, dims: list[str], bucket: Column) -> DataFram
     first and last day (a window over the small table of values) and explodes
     its own day spine, so the grid is built without a join of two tables.
     """
-    rows = df.select(dimension_value(dims).alias("dimension_value"), bucket.alias("bucket")) \
-        .where(F.col("bucket").isNotNull())
+    # Rows without a date count on no day, but their values still get every day.
+    rows = df.select(dimension_value(dims).alias("dimension_value"), bucket.alias("bucket"))
     counts = rows.groupBy("dimension_value", "bucket").agg(F.count(F.lit(1)).alias("row_count"))
     everything = Window.partitionBy()
     values = counts.groupBy("dimension_value").agg(

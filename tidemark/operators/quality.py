@@ -108,7 +108,8 @@ def source_freshness(tables: dict[str, DataFrame], now: Column, column: str = "p
     for name, df in tables.items():
         frames.append(df.agg(F.max(column).alias("max_process_at"))
                       .select(F.lit(name).alias("table_name"), "max_process_at"))
-    age = F.timestamp_diff("SECOND", F.col("max_process_at"), now)
+    # Whole seconds, rounded down: a load later than the clock has a negative age.
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("max_process_at"), now) / F.lit(1_000_000).cast("decimal(10,0)")).cast("bigint")
     return _union(frames).select(
         "table_name", "max_process_at", age.alias("age_seconds"),
         F.when(F.col("max_process_at").isNull(), "error")

@@ -46,8 +46,10 @@ class PartitionedTable:
             return None
         try:
             return self.wh.spark.read.parquet(self.wh.path(self.layer, self.name))
-        except AnalysisException:
+        except AnalysisException as error:
             # A written but empty table has no data files to take a schema from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return None
 
     def read(self) -> DataFrame | None:
@@ -92,6 +94,8 @@ class PartitionedTable:
 
         Only partitions that receive batch rows or lose a replaced row are
         rewritten; their untouched rows are carried over into the new files.
+        Partitions that lose all their rows are set aside first: if the run stops
+        before the write, its source rows are still newer than the table's mark.
         """
         target = self.read_all()
         if target is None:
@@ -105,6 +109,8 @@ class PartitionedTable:
                 .join(batch.select(*keys).distinct(), keys, "left_anti"))
         merged = self.wh.write(kept.select(*batch.columns).unionByName(batch),
                                "staging", f"{self.name}_merged")
+        emptied = affected.exceptAll(merged.select(part).distinct())
+        self.wh.set_aside_partitions(self.layer, self.name, part, [r[0] for r in emptied.collect()])
         self.wh.overwrite_partitions(merged, self.layer, self.name, [part])
         return self.read()
 

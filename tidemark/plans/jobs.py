@@ -89,10 +89,29 @@ def run_sentiment_examples(spark, source_dir):
     return A.sentiment_examples(_lazy(spark, source_dir)["news_enriched"])
 
 
-def run_analysis_views(spark, source_dir):
-    """The notebook's news impact view (with neutral counts); the other two views come with it."""
+def _notebook_view(spark, source_dir, name):
     L = _lazy(spark, source_dir)
-    return A.analysis_views(L["market_overview"], L["news_impact"], L["daily_ohlcv"])["news_impact"]
+    return A.analysis_views(L["market_overview"], L["news_impact"], L["daily_ohlcv"])[name]
+
+
+def run_analysis_views(spark, source_dir):
+    """The notebook's news impact view, with neutral news derived."""
+    return _notebook_view(spark, source_dir, "news_impact")
+
+
+def run_notebook_market_view(spark, source_dir):
+    """The market overview under the notebook's column names, newest first."""
+    return _notebook_view(spark, source_dir, "market_overview")
+
+
+def run_notebook_daily_view(spark, source_dir):
+    """The daily bars under the notebook's column names, newest first."""
+    return _notebook_view(spark, source_dir, "daily_agg")
+
+
+def run_category_sentiment(spark, source_dir):
+    """Articles per day and category, split by sentiment class."""
+    return A.category_sentiment(_lazy(spark, source_dir)["news_enriched"])
 
 
 def run_dataset_coverage(spark, source_dir):

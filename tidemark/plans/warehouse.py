@@ -74,6 +74,17 @@ class Warehouse:
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         return self.read(layer, name, df.schema)
 
+    def set_aside_partitions(self, layer: str, name: str, column: str, values: list) -> None:
+        """Take partitions out of a table: their folders are renamed, not deleted, and readers skip them."""
+        jvm, base = self.spark.sparkContext._jvm, self.path(layer, name)
+        aside = jvm.org.apache.hadoop.fs.Path(f"{base}/_replaced/{new_run_id()}")
+        for value in values:
+            folder = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            fs, old = self._fs_path(f"{base}/{folder}")
+            fs.mkdirs(aside)
+            if not fs.rename(old, jvm.org.apache.hadoop.fs.Path(aside, folder)):
+                raise OSError(f"could not set {old} aside")
+
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Rewrite a table that ``df`` may itself read from.
 

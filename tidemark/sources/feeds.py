@@ -21,12 +21,18 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def _text_after_root(body: Column) -> Column:
+    """Whether anything but white space, comments and instructions follows the root element."""
+    plain = F.regexp_replace(body, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
+    return plain.rlike(r"(?s)</rss\s*>.*?\S")
+
+
 def parse_feed_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload with its items and a rejection reason (NULL if accepted)."""
     p = payloads.dropDuplicates(["payload_id"])
     x = F.from_xml("body", FEED_SCHEMA, XML_OPTIONS)
-    parsed = p.select("payload_id", "fetched_at", "source", x.alias("_x"))
-    bad = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull()
+    parsed = p.select("payload_id", "fetched_at", "source", x.alias("_x"), _text_after_root(F.col("body")).alias("_more"))
+    bad = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull() | F.col("_more")
     return parsed.select(
         "payload_id", "fetched_at", "source",
         F.slice(F.coalesce(F.col("_x.channel.item"), F.array()), 1, MAX_ENTRIES).alias("_items"),
