@@ -58,19 +58,21 @@ def unit_rows(held: np.ndarray) -> np.ndarray:
     return held.astype(np.float32) / np.sqrt(np.maximum(size, 1))[:, None].astype(np.float32)
 
 
-def fit(texts: np.ndarray, labels: list[str], landmarks: int = 300, ridge: float = 1e-2) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression on unit n-gram rows."""
+def fit(packed: np.ndarray, labels: list[str], landmarks: int = 300, ridge: float = 1e-2) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regression on n-gram sets, given as packed bits."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
-    chosen = np.random.default_rng(0).permutation(len(texts))[:landmarks]
-    base = texts[chosen]
+    chosen = np.random.default_rng(0).permutation(len(packed))[:landmarks]
+    unpacked = lambda rows: unit_rows(np.unpackbits(rows, axis=1))
+    base = unpacked(packed[chosen])
     values, vectors = np.linalg.eigh((base @ base.T).astype(np.float64))
     strong = values > 1e-6 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
-    mapped = (texts @ base.T).astype(np.float64) @ root
+    # Some texts at a time, so that the whole sample is never held as numbers.
+    mapped = np.concatenate([unpacked(packed[i:i + BATCH]) @ base.T for i in range(0, len(packed), BATCH)]).astype(np.float64) @ root
     target = np.array([[x == language for language in languages] for x in labels], np.float64)
-    solved = np.linalg.solve(mapped.T @ mapped + ridge * len(texts) / len(languages) * np.eye(mapped.shape[1]), mapped.T @ target)
+    solved = np.linalg.solve(mapped.T @ mapped + ridge * len(packed) / len(languages) * np.eye(mapped.shape[1]), mapped.T @ target)
     return LanguageModel(languages, (base.T @ (root @ solved)).astype(np.float32))
 
 
@@ -84,7 +86,7 @@ def train(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return fit(np.zeros((0, 1 << BITS), np.float32), [])
+        return fit(np.zeros((0, (1 << BITS) // 8), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / len(counts) / n))])
     chosen = rows.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
 
@@ -95,7 +97,7 @@ def train(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
 
     found = chosen.select("text", "lang").mapInArrow(extract, "lang string, held binary").toArrow().sort_by([("lang", "ascending"), ("held", "ascending")])
     packed = np.array([np.frombuffer(x, np.uint8) for x in found["held"].to_pylist()], np.uint8).reshape(-1, (1 << BITS) // 8)
-    return fit(unit_rows(np.unpackbits(packed, axis=1)), found["lang"].to_pylist())
+    return fit(packed, found["lang"].to_pylist())
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
