@@ -21,6 +21,27 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    "<form id=aspnetForm><nav>Menu</nav><article><p>{0}</article></form>",
+    "<form><div><p>{0}</div></form>",
+    "<div class='layout has-sidebar'><main><p>{0}</main><div class=sidebar><p>Also read this.</div></div>",
+    "<div class='layout has-sidebar'><div><p>{0}</div><div class=sidebar><p>Also read this.</div></div>",
+    "<main class=has-sidebar><p>{0}</main>",
+    "<html><head><meta charset=utf-8><title>T</title><body><article><p>{0}</article>",
+    "<head><link rel=icon href=x><div><p>{0}</div>",
+    "<head><title>T</title>{0}",
+    "<article><p>{0}</article><div id=comments><article class=comment><p>{0} {0} {0}</article></div>",
+    "<div><p>{0}</div><div id=comments><p>{0} {0} {0}</div>",
+])
+def test_wrappers_are_not_furniture(html):
+    assert main_text(html.format(PARAGRAPH)) == PARAGRAPH
+
+
+def test_names_that_mark_everything_mark_nothing():
+    html = "".join(f"<div class='text widget'><p>{i} {PARAGRAPH}</p></div>" for i in range(5))
+    assert main_text(f"<div>{html}</div>")
+
+
 def test_table(spark):
     rows = [(1, "u", f"<article><p>{PARAGRAPH}</article>", "x"), (1, "u", f"<article><p>{PARAGRAPH}</article>", "x"), (None, None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

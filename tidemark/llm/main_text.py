@@ -28,7 +28,11 @@ AROUND = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|"
     r"header|masthead|menu|modal|navbar|navigation|nav|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|"
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.IGNORECASE)
-AROUND_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+DISCUSSION = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
+AROUND_TAGS = frozenset("head nav footer aside button select dialog menu".split())
+HEAD_TAGS = frozenset("base head html link meta".split())
+# A form or a container with such a name is furniture up to this share of the page's prose; a discussion may be longer.
+FURNITURE_SHARE, DISCUSSION_SHARE = 0.4, 0.9
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr br input picture source audio video acronym".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,12 +45,19 @@ ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}
 
 @dataclass(eq=False)
 class Element:
-    """A block element; `around` is true inside menus, adverts and other page furniture."""
+    """A block element; `around` is true inside menus, adverts and other page furniture.
+
+    `doubt` is the share of the page's prose up to which the element counts as furniture: 1 if its
+    tag says so, 0 if nothing does.  `prose` and `articles` count what it holds.
+    """
 
     tag: str
     parent: Element | None = None
+    doubt: float = 0.0
     around: bool = False
     score: float = 0.0
+    prose: int = 0
+    articles: int = 0
 
 
 @dataclass
@@ -62,10 +73,20 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, each with its element; unclosed elements are closed as browsers do."""
     top = Element("html")
+    elements = [top]
     block, blocks, in_link, at = Block(top), [], False, 0
 
+    def leave_head() -> None:
+        nonlocal top, block
+        if top.tag == "head" and top.parent:
+            blocks.append(block)
+            top = top.parent
+            block = Block(top)
+
     def add(piece: str) -> None:
         if piece:
+            if top.tag == "head" and not piece.isspace():
+                leave_head()
             block.pieces.append(unescape(piece))
             block.linked += len(piece) if in_link else 0
 
@@ -75,6 +96,8 @@ def read_blocks(html: str) -> list[Block]:
         tag = (found["tag"] or "").lower()
         if tag == "a":
             in_link = not found["close"]
+        if tag and not found["close"] and tag not in HEAD_TAGS:
+            leave_head()
         if not tag or tag in INLINE:
             if tag == "br":
                 block.pieces.append(" ")
@@ -91,18 +114,60 @@ def read_blocks(html: str) -> list[Block]:
                 top = top.parent
             if tag not in EMPTY:
                 names = " ".join(m[1] for m in NAMED.finditer(found["attributes"])) if found["attributes"] else ""
-                around = top.around or tag in AROUND_TAGS or tag == "header" and not within(top) or bool(names and AROUND.search(names))
-                top = Element(tag, top, around)
+                top = Element(tag, top, doubt(tag, names, top))
+                elements.append(top)
         block = Block(top)
     add(html[at:])
     blocks.append(block)
-    kept = []
     for b in blocks:
-        if b.pieces and not b.element.around:
-            b.text = " ".join("".join(b.pieces).split())
-            if b.text:
-                kept.append(b)
-    return kept
+        b.text = " ".join("".join(b.pieces).split())
+    blocks = [b for b in blocks if b.text]
+    mark_furniture(elements, blocks)
+    return [b for b in blocks if not b.element.around]
+
+
+def doubt(tag: str, names: str, parent: Element) -> float:
+    """Up to which share of a page's prose an element counts as furniture."""
+    if tag in AROUND_TAGS or tag == "header" and not within(parent):
+        return 1.0
+    if tag == "main":
+        return 0.0
+    if names and DISCUSSION.search(names):
+        return DISCUSSION_SHARE
+    return FURNITURE_SHARE if tag == "form" or names and AROUND.search(names) else 0.0
+
+
+def mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Set `around` for elements in the order they were opened.
+
+    Forms and layout wrappers may enclose the whole page, so a name alone does not make
+    furniture: what holds the page's only articles or much of its prose is kept.  Where names
+    would leave next to nothing of the prose, as where every paragraph is a "widget", they are
+    not heeded, except those of discussions.
+    """
+    for e in elements:
+        e.around = e.doubt == 1 or e.parent is not None and e.parent.around
+        e.articles = int(e.tag in ARTICLES and not e.doubt and not e.around)
+    for b in blocks:
+        if not b.element.around and (b.element.tag in PARAGRAPHS or len(b.text) > 80) and b.linked < 0.5 * len(b.text):
+            b.element.prose += len(b.text)
+    own = [e.prose for e in elements]
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.prose += e.prose
+            e.parent.articles += e.articles
+    page = elements[0]
+    for least in (FURNITURE_SHARE, DISCUSSION_SHARE):
+        talk = left = 0
+        for e, prose in zip(elements, own, strict=True):
+            e.around = e.parent is not None and e.parent.around or e.doubt == 1
+            if not e.around and e.doubt >= least:
+                only = e.doubt < DISCUSSION_SHARE and e.articles and e.articles == page.articles
+                e.around = not only and e.prose <= e.doubt * page.prose
+                talk += e.prose if e.around and e.doubt == DISCUSSION_SHARE else 0
+            left += 0 if e.around else prose
+        if left and left >= 0.1 * (page.prose - talk):
+            break
 
 
 def within(element: Element | None) -> Element | None:
