@@ -37,9 +37,19 @@ def test_wrappers_are_not_furniture(html):
     assert main_text(html.format(PARAGRAPH)) == PARAGRAPH
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class=content><div class=row><div class=col><p>{0}<p>{0}</div><div class=col><p>Left.</div></div>"
+     "<div class=row><div class=col><p>{0}</div></div></div>", "{0}\n{0}\nLeft.\n{0}"),
+    ("<div><h1>A title</h1><ul><li><a href=/a>Tag</a></ul><div><p>{0}<p>{0}</div></div>", "A title\n{0}\n{0}"),
+    ("<div><section><p>{0}<p>{0}<p>{0}</section><section><h2>Short</h2><div>Yes</div></section></div>", "{0}\n{0}\n{0}\nShort\nYes"),
+])
+def test_all_rows_and_sections_without_article(html, text):
+    assert main_text(html.format(PARAGRAPH)) == text.format(PARAGRAPH)
+
+
 def test_names_that_mark_everything_mark_nothing():
     html = "".join(f"<div class='text widget'><p>{i} {PARAGRAPH}</p></div>" for i in range(5))
-    assert main_text(f"<div>{html}</div>")
+    assert main_text(f"<div>{html}</div>") == "\n".join(f"{i} {PARAGRAPH}" for i in range(5))
 
 
 def test_table(spark):

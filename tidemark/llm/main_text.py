@@ -1,8 +1,8 @@
 """Main text of web pages by scoring the containers of their element tree.
 
 Every paragraph earns points for its length and its commas, less the share of it that is links,
-and passes them on to its ancestors in falling shares.  The container with most points is the
-article; siblings that read like it are kept as well.
+and passes them on to its ancestors in falling shares.  The container with most points leads to the
+article: the <article> around it or, without one, all readable branches of the page.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ FURNITURE_SHARE, DISCUSSION_SHARE = 0.4, 0.9
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr br input picture source audio video acronym".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 li td th dd dt figcaption".split())
 ARTICLES = frozenset(["article", "main"])
 # An element that starts closes an open one of these kinds.
@@ -196,20 +197,32 @@ def main_text(html: str | None) -> str:
         return ""
     best = max(holders.values(), key=lambda e: e.score)
     article = within(best)
-    kept = []
+    branches = branches_from(article or best, blocks)
+    # Rows, columns and headings beside the best container belong to the article; lists of links do not.
+    readable = {id(top) for b, (_, top) in zip(blocks, branches, strict=True)
+                if b.element.tag in HEADINGS or b.linked < 0.5 * len(b.text)}
+    return "\n".join(b.text for b, (level, top) in zip(blocks, branches, strict=True)
+                     if level == 0 or not article and id(top) in readable)
+
+
+def branches_from(container: Element, blocks: list[Block]) -> list[tuple[int, Element]]:
+    """How far up from `container` each block joins its ancestors (0: inside it), and by which child."""
+    path = [container]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    known = {id(e): (level, e) for level, e in enumerate(path)}
+    found = []
     for b in blocks:
-        branch = b.element
-        while branch is not None and branch is not (article or best) and branch.parent is not (None if article else best.parent):
-            branch = branch.parent
-        if branch is None:
-            continue
-        if branch is (article or best):
-            kept.append(b.text)
-        elif not article and best.parent is not None:
-            readable = b.linked < 0.25 * len(b.text) and (len(b.text) > 80 or b.text.endswith((".", "!", "?")))
-            if branch.score >= 0.2 * best.score or branch.tag in PARAGRAPHS and readable:
-                kept.append(b.text)
-    return "\n".join(kept)
+        passed, at = [], b.element
+        while id(at) not in known:
+            passed.append(at)
+            at = at.parent
+        level, top = known[id(at)]
+        if passed and at is path[level]:
+            top = passed[-1]
+        known.update((id(e), (level, top)) for e in passed)
+        found.append((level, top))
+    return found
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
