@@ -1,4 +1,4 @@
-"""Packing: ids equal a second tokenizer's, sequences hold every piece without gaps, few are opened."""
+"""Packing: ids equal those of whole texts, sequences hold every piece without gaps, few are opened."""
 
 import os
 import random
@@ -8,18 +8,16 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import pack_documents, plan_sequences, token_pieces
+from tidemark.llm.packing import Encoder, pack_documents, plan_sequences, token_pieces
 
-FOLDER = os.environ["TOKENIZER_DIR"]
-VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_every_piece_has_its_place(documents):
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["the", "Éa's", "12", "\n\n x", "  ", "don't", "日本", "<|endoftext|>"]) for _ in range(rng.choice([0, 3, 50, 700]))) for _ in range(60)]
     rows = [*enumerate(texts), (100, None), (101, ""), (102, "  \n "), (103, "a " * 9000), (104, texts[5]), (None, "no id"), (7, "again")]
-    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer = Tokenizer.from_file(VOCABULARY)
     expected = []
     for i, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -41,6 +39,17 @@ def test_every_piece_has_its_place(documents):
         assert end <= 64
 
 
+def test_words_give_the_ids_of_the_whole_text():
+    rng = random.Random(3)
+    marks = [" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "\u180e", "a", "Éb", "'s", "'", "12", "²", "_", "!?", "日本", "e\u0301", "🙂", "\0",
+             "<|endoftext|>", "<|endof"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(40))) for _ in range(5000)] + [" " * 1_000_000 + "x"]
+    encoder, whole = Encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode("<|endoftext|>"), "<u4").tolist() == [50256]
+
+
 def test_ids_can_be_kept_and_empty_table(documents):
     row = token_pieces(documents([(1, "the end")]), VOCABULARY, keep_ids=True).first()
     assert row.ids[-1] == 2 and row.length == len(row.ids)

@@ -7,10 +7,11 @@ slots by joining on their rank within their length.
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,17 +21,39 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.warehouse import Warehouse
 
-# How byte-level BPE vocabularies of this kind split text before merging bytes.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Byte-level BPE never merges across the start of a space that follows a visible character.
+WORD_END = re.compile(r"(?<=[!-~\w])(?= )")
+KNOWN_CHARS = 6_000_000  # how much text of words already encoded a process remembers
 
 
-def load_encoder(path: str):
-    """An encoder from a file of base64 tokens and their ranks; special tokens are plain text."""
-    import tiktoken
+class Encoder:
+    """Encodes texts with a byte-level vocabulary file of the tokenizers library, each distinct word once."""
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, path: str):
+        # Spark gives each task its core; threads of the tokenizer would take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, four bytes each (little-endian), without an end token."""
+        words = WORD_END.split(text)
+        if self.chars > KNOWN_CHARS:
+            self.known, self.chars = {}, 0
+        fresh = [w for w in set(words) if w not in self.known]
+        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.chars += len(word)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(1)
+def load_encoder(path: str) -> Encoder:
+    """The encoder of a process, which keeps its words from one task to the next."""
+    return Encoder(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
@@ -43,11 +66,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(vocabulary).encode_ordinary
+        encode = load_encoder(vocabulary).encode
         for batch in batches:
             row, piece, start, length, check, kept = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.append(np.frombuffer(encode(text.as_py() or ""), "<u4"), np.uint32(end_id))
                 first = (len(ids) - 1) % size + 1
                 for k, end in enumerate(range(first, len(ids) + 1, size)):
                     at = 0 if k == 0 else end - size
@@ -140,4 +163,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024) -> DataFr
 def run_best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document piece in a training sequence of 1,024 tokens."""
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
