@@ -2,7 +2,10 @@
 
 import random
 
-from tidemark.llm.quality import score_documents, train
+import pyarrow as pa
+
+from tidemark.llm.quality import page_features, score_documents, train
+from tidemark.llm.text import slices
 
 DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
 
@@ -29,6 +32,14 @@ def test_held_out_labels_and_odd_rows(spark):
     assert sum(got[i] == (q == 0 or t == 1) for i, q, t in unseen) > 0.95 * len(unseen)
 
 
+def test_names_with_a_common_ending_differ():
+    names = ["news.example.com", "spam.example.com", "news.example.com"]
+    part = next(iter(slices(pa.array(["text"] * 3))))
+    made = page_features(part, ["en"] * 3, names)
+    one, two, three = (set(made.places[a:b].tolist()) for a, b in zip(made.first, made.first[1:]))
+    assert one == three and len(one - two) == 1
+
+
 def test_without_labels_everything_is_fit(spark):
     table = spark.createDataFrame([(1, "text", "en", "a", "x")], DOCS)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -70,10 +71,10 @@ def page_features(part: Slice, lang: list, source: list) -> Features:
     each, size = np.arange(rows), np.diff(part.start)
     lines = np.diff(np.concatenate([[0], np.cumsum(part.data == 10)])[part.start]) + 1
     names = {x: i for i, x in enumerate(sorted({repr(x) for x in [*lang, *source]}))}
-    known = np.array([int.from_bytes(x.encode()[-7:], "little") for x in names] or [0])
+    known = np.array([int.from_bytes(sha256(x.encode()).digest()[:8], "little", signed=True) for x in names] or [0])
     of = lambda column: known[[names[repr(x)] for x in column]] if rows else known[:0]
-    values = [(of(lang), 11), (of(source), 12), (np.log2(1 + size), 13), (np.log2(lines), 14), (np.log2(1 + size / lines), 15)]
-    return _collect([each] * 5, [mix(_level(np.floor(v), n)) for v, n in values], rows)
+    values = [(of(lang), 11), (of(source), 12), *[(np.floor(np.log2(x)), n) for x, n in ((1 + size, 13), (lines, 14), (1 + size / lines, 15))]]
+    return _collect([each] * 5, [mix(_level(v, n)) for v, n in values], rows)
 
 
 def fit_logistic(data: Features, target: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-4,
