@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidemark.llm.components import components
-from tidemark.llm.jaccard_join import similar_documents
+from tidemark.llm.jaccard_join import Signatures, similar_documents
 
 
 def brute(rows, percent, size):
@@ -50,6 +51,22 @@ def test_matches_brute_force(documents, percent, size):
     assert got == brute(rows, percent, size)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("size", [6_000, 300_000])
+def test_long_sets_have_few_keys_and_share_one(percent, size):
+    rng = np.random.default_rng(size)
+    signatures = Signatures(percent)
+    both = rng.integers(0, 1 << 64, size, np.uint64)
+    spare = size * (100 - percent) // (100 + percent)  # the most that each may have for itself
+    for own, other in ((spare, spare), (size * (100 - percent) // 100, 0)):
+        common = both[:size - own]
+        a = np.unique(np.concatenate([common, rng.integers(0, 1 << 64, own, np.uint64)]))
+        b = np.unique(np.concatenate([common, rng.integers(0, 1 << 64, other, np.uint64)]))
+        keys = signatures.keys(a), signatures.keys(b)
+        assert max(map(len, keys)) < size
+        assert len(np.intersect1d(*keys))
+
+
 def test_repeated_null_and_no_rows(documents):
     text = " ".join(map(str, range(60)))
     got = similar_documents(documents([(7, text), (7, text), (8, text + " end"), (None, text), (None, None)])).collect()

@@ -11,6 +11,7 @@ connected are not compared, so copies are never expanded into all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -25,6 +26,7 @@ from tidemark.llm.text import Slice, mix, slices, span_hashes, windows, words
 from tidemark.plans.warehouse import Warehouse
 
 FRAGMENTS = 8  # vertical partitions in which overlaps are counted
+LONG = 1000  # differing shingles from which on pairs of empty fragments would be too many
 FIRST_CENTRES = 8  # members of a group that are compared with the rest at once; then eight times as many
 
 
@@ -46,7 +48,8 @@ class Signatures:
     Sizes fall into classes so narrow that similar sets lie in the same or in neighbouring
     ones; each set gets the keys of its own class and of the next.  Sets of a class that are
     similar enough differ in at most `d` shingles, so of d + q fragments at least q are equal.
-    Keys cover q fragments: more for small sets, whose fragments say little.
+    Keys cover q fragments: more for small sets, whose fragments say little.  For long sets q
+    exceeds the number of fragments that are empty by chance, so one that holds something is equal.
     """
 
     def __init__(self, percent: int):
@@ -59,6 +62,18 @@ class Signatures:
         own = int(np.searchsorted(self.upper, n))
         return own, own + 1
 
+    def equal_fragments(self, scheme: int, d: int) -> int:
+        """How many fragments similar sets of a class share at least; 2 if empty ones must be paired."""
+        if d <= LONG:
+            return 3 if d == 1 else 2
+        least, q = self.upper[max(scheme - 2, 0)] + 1, d // 8
+        while q < 8 * d:
+            empty = (d + q) * math.exp(-least / (d + q))
+            if q > empty + 10 * math.sqrt(empty):
+                return q
+            q += q // 4
+        return 2
+
     def keys(self, found: np.ndarray) -> np.ndarray:
         made, total = [], np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
         for scheme in self.classes(len(found)):
@@ -67,17 +82,21 @@ class Signatures:
             d = (100 - self.percent) * 2 * self.upper[scheme] // (100 + self.percent)
             if d == 0:
                 continue  # only equal sets are similar enough
-            q = 3 if d == 1 else 2
+            q = self.equal_fragments(scheme, d)
             cuts = (np.arange(1, d + q, dtype=np.uint64) * np.uint64((1 << 64) // (d + q)))
             edge = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
             own = mix(total[edge[1:]] - total[edge[:-1]] + np.arange(scheme << 20, (scheme << 20) + d + q, dtype=np.uint64))
             if d <= 5:
                 made.append(np.array([own[list(c)].sum(dtype=np.uint64) for c in combinations(range(d + q), q)]))
             else:
-                # One equal fragment is enough if it holds anything.  Two equal fragments exist, so
-                # sets that agree only in empty ones share two of those.
+                # One equal fragment is enough if it holds anything.  At least q equal fragments exist,
+                # so sets that agree only in empty ones have q of those each, and share them.
                 empty = edge[1:] == edge[:-1]
                 made.append(own[~empty])
+                if q > 2:
+                    if empty.sum() >= q:
+                        made.append(mix(np.array([(1 << 63) + scheme], np.uint64)))
+                    continue
                 made.append(np.array([own[a] + own[b] for a, b in combinations(np.flatnonzero(empty), 2)], np.uint64))
         return np.unique(mix(np.concatenate(made))) if made else np.zeros(0, np.uint64)
 
