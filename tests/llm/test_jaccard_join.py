@@ -1,70 +1,37 @@
 """Similar documents against a brute-force version over small made-up texts."""
 
-import random
-import re
-
 import numpy as np
 import pytest
 
+from near_copies import brute, star, texts
 from tidemark.llm.components import components
-from tidemark.llm.jaccard_join import Signatures, similar_documents
-
-
-def brute(rows, percent, size):
-    sets = {}
-    for i, text in rows:
-        w = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(w[p:p + size]) for p in range(max(1, len(w) - size + 1))} if w else set()
-    root = {i: i for i in sets}
-
-    def top(i):
-        while root[i] != i:
-            i = root[i]
-        return i
-
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                x, y = sorted((top(a), top(b)))
-                root[y] = x
-    return {i: (len(s), top(i)) for i, s in sets.items()}
+from tidemark.llm.jaccard_join import FragmentKeys, similar_documents
 
 
 @pytest.mark.parametrize("percent, size", [(90, 3), (80, 5)])
-def test_matches_brute_force(documents, percent, size):
-    rng = random.Random(percent)
-    word = lambda: "".join(rng.choice("abcdé") for _ in range(3))
-    rows = []
-    for n in (1, 2, 4, 9, 11, 12, 14, 22, 30, 45, 60, 110, 400):
-        for _ in range(3):
-            base = [word() for _ in range(n)]
-            for _ in range(rng.choice([1, 2, 14])):
-                own = list(base)
-                for _ in range(rng.randrange(1 + n // 25 + (n > 8))):
-                    if rng.random() < 0.5:
-                        own[rng.randrange(len(own))] = word()
-                    else:
-                        own.append(word())
-                rows.append((len(rows) * 7 % 1009, " ".join(own).upper() if rng.random() < 0.2 else " ".join(own)))
-    rows += [(2000, None), (2001, ""), (2002, " \n"), (2003, rows[5][1]), (2004, "x " * 9000)]
+@pytest.mark.parametrize("made", [texts, lambda seed: star(seed, 150)], ids=["families", "star"])
+def test_matches_brute_force(documents, percent, size, made):
+    rows = made(percent)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(rows), percent, size).collect()}
     assert got == brute(rows, percent, size)
 
 
 @pytest.mark.parametrize("percent", [80, 90])
 @pytest.mark.parametrize("size", [6_000, 300_000])
-def test_long_sets_have_few_keys_and_share_one(percent, size):
+def test_long_sets_have_few_keys_and_share_many(percent, size):
     rng = np.random.default_rng(size)
-    signatures = Signatures(percent)
+    keys = FragmentKeys(percent)
     both = rng.integers(0, 1 << 64, size, np.uint64)
     spare = size * (100 - percent) // (100 + percent)  # the most that each may have for itself
     for own, other in ((spare, spare), (size * (100 - percent) // 100, 0)):
         common = both[:size - own]
         a = np.unique(np.concatenate([common, rng.integers(0, 1 << 64, own, np.uint64)]))
         b = np.unique(np.concatenate([common, rng.integers(0, 1 << 64, other, np.uint64)]))
-        keys = signatures.keys(a), signatures.keys(b)
-        assert max(map(len, keys)) < size
-        assert len(np.intersect1d(*keys))
+        pairs = [(x, y) for x in keys(a) for y in keys(b) if len(x[0]) == len(y[0])]
+        assert pairs
+        for (x, limit), (y, _) in pairs:
+            assert len(x) < size
+            assert len(np.intersect1d(x, y)) > len(x) - limit
 
 
 def test_repeated_null_and_no_rows(documents):

@@ -32,11 +32,11 @@ def low_bytes(key: np.ndarray, width: int) -> np.ndarray:
     return key & np.uint64((1 << 8 * width) - 1)
 
 
-def _to_bytes(key: np.ndarray, width: int) -> bytes:
+def to_bytes(key: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(key.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
 
-def _from_bytes(data: bytes, width: int) -> np.ndarray:
+def from_bytes(data: bytes, width: int) -> np.ndarray:
     wide = np.zeros((len(data) // width, 8), np.uint8)
     wide[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
     return wide.view("<u8").reshape(-1)
@@ -59,8 +59,8 @@ def pack(doc: np.ndarray, key: np.ndarray, parts: int, mark: np.ndarray | None =
     for a, b in zip(edge[:-1], edge[1:], strict=True) if len(key) else ():
         turn = np.flatnonzero(np.diff(doc[a:b], prepend=doc[a] - 1))
         counts = np.diff(turn, append=b - a).astype(np.int32)
-        rows.append((int(part[a]), doc[a:b][turn].tobytes(), counts.tobytes(), _to_bytes(key[a:b], width),
-                     _to_bytes(mark[a:b], mark_width) if mark_width else np.packbits(mark[a:b].astype(bool)).tobytes()))
+        rows.append((int(part[a]), doc[a:b][turn].tobytes(), counts.tobytes(), to_bytes(key[a:b], width),
+                     to_bytes(mark[a:b], mark_width) if mark_width else np.packbits(mark[a:b].astype(bool)).tobytes()))
     columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)],
@@ -79,8 +79,8 @@ def gathered_with_marks(batches: Iterator[pa.RecordBatch], width: int = 8, mark_
     for batch in batches:
         for d, c, k, m in zip(*(batch.column(i).to_pylist() for i in range(1, 5)), strict=True):
             docs.append(np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)))
-            keys.append(_from_bytes(k, width))
-            marks.append(_from_bytes(m, mark_width) if mark_width else np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
+            keys.append(from_bytes(k, width))
+            marks.append(from_bytes(m, mark_width) if mark_width else np.unpackbits(np.frombuffer(m, np.uint8), count=len(keys[-1])))
     if keys:
         yield np.concatenate(keys), np.concatenate(docs), np.concatenate(marks)
 
@@ -112,7 +112,7 @@ def look_up(packed: DataFrame, parts: int,
             edge = np.append(np.flatnonzero(np.diff(doc, prepend=~doc[:1])), len(doc))
             for at in range(0, len(edge) - 1, 20_000):
                 some = edge[at:at + 20_001]
-                found = [_to_bytes(np.unique(key[a:b]), width) for a, b in zip(some[:-1], some[1:], strict=True)]
+                found = [to_bytes(np.unique(key[a:b]), width) for a, b in zip(some[:-1], some[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(doc[some[:-1]]), pa.array(found, pa.binary())], ["doc_key", "found"])
 
     # Answers travel packed by document, as the questions did by key.
@@ -125,7 +125,7 @@ def tagged_keys(found: pa.Array, width: int = 8) -> np.ndarray:
     tagged = []
     for doc, keys in enumerate(found.to_pylist()):
         if keys:
-            tagged.append(tag(_from_bytes(keys, width), np.uint64(doc)))
+            tagged.append(tag(from_bytes(keys, width), np.uint64(doc)))
     return np.sort(np.concatenate(tagged)) if tagged else np.zeros(0, np.uint64)
 
 

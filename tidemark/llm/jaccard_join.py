@@ -2,54 +2,30 @@
 
 Shingles have one global order (that of their hashes), which is cut into fragments.  Candidates
 come from fragments that two sets share whole: sets that are similar enough differ in few
-shingles, so some of slightly more fragments must be equal.  Each candidate pair is then
-verified fragment by fragment: partial overlaps are counted separately and summed per pair.
-
-Sets that are equal are one node from the start, and pairs inside a group that is already
-connected are not compared, so copies are never expanded into all pairs.
+shingles, so many fragments of a fine cut must be equal, one of the rarest among them.  Each
+candidate pair is then verified fragment by fragment of a coarser cut: partial overlaps are
+counted separately and summed per pair.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import combinations
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exchange
-from tidemark.llm.components import components
-from tidemark.llm.text import Slice, mix, slices, span_hashes, windows, words
-from tidemark.plans.warehouse import Warehouse
+from tidemark.llm.rare_keys import similar_groups
+from tidemark.llm.text import mix
 
 FRAGMENTS = 8  # vertical partitions in which overlaps are counted
-LONG = 1000  # differing shingles from which on pairs of empty fragments would be too many
-FIRST_CENTRES = 8  # members of a group that are compared with the rest at once; then eight times as many
-
-
-def shingle_sets(part: Slice, size: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each document; a shorter text is one shingle."""
-    w = words(part, lower=True)
-    at, key = windows(w, size)
-    edge = np.searchsorted(at, w.first)
-    found = [np.unique(key[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)]
-    count = np.diff(w.first)
-    for i in np.flatnonzero((count > 0) & (count < size)):
-        found[i] = span_hashes(w.hash, w.first[i:i + 1], w.first[i + 1:i + 2])
-    return found
 
 
-class Signatures:
-    """Keys that any two sets of the wanted similarity have in common.
+class FragmentKeys:
+    """Keys of a set: the hashes of its fragments, cut so finely that similar sets have many in common.
 
     Sizes fall into classes so narrow that similar sets lie in the same or in neighbouring
     ones; each set gets the keys of its own class and of the next.  Sets of a class that are
-    similar enough differ in at most `d` shingles, so of d + q fragments at least q are equal.
-    Keys cover q fragments: more for small sets, whose fragments say little.  For long sets q
-    exceeds the number of fragments that are empty by chance, so one that holds something is equal.
+    similar enough differ in at most `d` shingles, so of d + q fragments at least q are equal,
+    and one of the d + 1 rarest fragments of each.
     """
 
     def __init__(self, percent: int):
@@ -57,48 +33,23 @@ class Signatures:
         self.upper = [0]
 
     def classes(self, n: int) -> tuple[int, int]:
-        while self.upper[-1] < n * 100 // self.percent + 1:
+        while len(self.upper) < 2 or self.upper[-2] < n:
             self.upper.append((self.upper[-1] + 1) * 100 // self.percent)
         own = int(np.searchsorted(self.upper, n))
         return own, own + 1
 
-    def equal_fragments(self, scheme: int, d: int) -> int:
-        """How many fragments similar sets of a class share at least; 2 if empty ones must be paired."""
-        if d <= LONG:
-            return 3 if d == 1 else 2
-        least, q = self.upper[max(scheme - 2, 0)] + 1, d // 8
-        while q < 8 * d:
-            empty = (d + q) * math.exp(-least / (d + q))
-            if q > empty + 10 * math.sqrt(empty):
-                return q
-            q += q // 4
-        return 2
-
-    def keys(self, found: np.ndarray) -> np.ndarray:
+    def __call__(self, found: np.ndarray) -> list[tuple[np.ndarray, int]]:
         made, total = [], np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
         for scheme in self.classes(len(found)):
-            while len(self.upper) <= scheme:
-                self.upper.append((self.upper[-1] + 1) * 100 // self.percent)
             d = (100 - self.percent) * 2 * self.upper[scheme] // (100 + self.percent)
             if d == 0:
                 continue  # only equal sets are similar enough
-            q = self.equal_fragments(scheme, d)
-            cuts = (np.arange(1, d + q, dtype=np.uint64) * np.uint64((1 << 64) // (d + q)))
-            edge = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
-            own = mix(total[edge[1:]] - total[edge[:-1]] + np.arange(scheme << 20, (scheme << 20) + d + q, dtype=np.uint64))
-            if d <= 5:
-                made.append(np.array([own[list(c)].sum(dtype=np.uint64) for c in combinations(range(d + q), q)]))
-            else:
-                # One equal fragment is enough if it holds anything.  At least q equal fragments exist,
-                # so sets that agree only in empty ones have q of those each, and share them.
-                empty = edge[1:] == edge[:-1]
-                made.append(own[~empty])
-                if q > 2:
-                    if empty.sum() >= q:
-                        made.append(mix(np.array([(1 << 63) + scheme], np.uint64)))
-                    continue
-                made.append(np.array([own[a] + own[b] for a, b in combinations(np.flatnonzero(empty), 2)], np.uint64))
-        return np.unique(mix(np.concatenate(made))) if made else np.zeros(0, np.uint64)
+            cut = d + d // 2 + 2
+            edge = np.searchsorted(found, np.arange(1, cut, dtype=np.uint64) * np.uint64((1 << 64) // cut))
+            edge = np.concatenate([[0], edge, [len(found)]])
+            number = np.arange(scheme << 32, (scheme << 32) + cut, dtype=np.uint64)
+            made.append((mix(mix(total[edge[1:]] - total[edge[:-1]]) + number), d + 1))
+        return made
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -109,108 +60,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     the smallest doc_id that can be reached over similar pairs.  A text with fewer than `size`
     words is one shingle.  A text without words, or null, is similar to nothing.
     """
-    spark = docs.sparkSession
-    tables = Warehouse.for_run(spark)
-    parts = exchange.part_count(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                sets = shingle_sets(part, size)
-                nodes = [int(span_hashes(s, np.array([0]), np.array([len(s)]))[0].view(np.int64)) if len(s) else None for s in sets]
-                distinct = {n: s for n, s in zip(nodes, sets, strict=True) if n is not None}
-                keys = [signatures.keys(s) for s in distinct.values()]
-                packed = exchange.pack(np.repeat(np.array(list(distinct), np.int64), [len(k) for k in keys]),
-                                       np.concatenate([*keys, np.zeros(0, np.uint64)]), parts)
-                rows = len(sets)
-                own = [batch.column(0)[part.rows.start:part.rows.stop], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([c, pa.nulls(packed.num_rows, c.type)]) for c in own]
-                    + [pa.concat_arrays([pa.nulls(rows, c.type), c]) for c in packed.columns],
-                    ["doc_id", "n_shingles", "node", *packed.schema.names])
-
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, node in exchange.gathered(batches):
-            order = np.lexsort([node, key])
-            key, node = key[order], node[order]
-            fresh = np.ones(len(key), bool)
-            fresh[1:] = (np.diff(key) != 0) | (np.diff(node) != 0)
-            key, node = key[fresh], node[fresh]
-            edge = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-            many = np.diff(edge, append=len(key))
-            shared = np.repeat(many > 1, many)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[shared].view(np.int64)), pa.array(node[shared]), pa.array(np.repeat(many, many)[shared])], ["bucket", "node", "members"])
-
-    # One pass gives both the documents' own rows and the packed keys of their sets.
-    measured = tables.write(docs.mapInArrow(measure, f"doc_id long, n_shingles long, node long, {exchange.PACKED}"), "similar", "measured")
-    nodes = measured.where("part is null").select("doc_id", "n_shingles", "node")
-    found = measured.where("part is not null").select("part", "docs", "counts", "keys", "marks").repartitionById(parts, F.col("part"))
-    buckets = tables.write(found.mapInArrow(groups, "bucket long, node long, members long"), "similar", "buckets")
-
-    first = nodes.where("node is not null").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    wanted = buckets.select("node").distinct().join(first, "node").where("first_id is not null")
-    fragments = tables.write(_fragments(docs.join(wanted, docs.doc_id == wanted.first_id), size), "similar", "fragments")
-
-    roots = fragments.select("node", F.col("node").alias("root")).distinct()
-    turn, centres = 0, FIRST_CENTRES
-    place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40) * F.col("members")
-    largest = buckets.agg(F.max("members")).first()[0] or 0
-    lower = 0
-    while lower < largest:
-        # Members of a group are compared with a few of them first.  Where that leaves a group in
-        # several components, more members take their turn, in the end all of them.
-        known = buckets.join(roots, "node")
-        split = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        known = tables.write(known.join(split, "bucket"), "similar", f"open{turn}")
-        chosen = (place < centres) & (place >= lower) | (F.col("members") <= FIRST_CENTRES if turn == 0 else F.lit(False))
-        centre = known.where(chosen).select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
-        pairs = (known.join(centre, "bucket").where("root <> x_root")
-                 .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct())
-        links = tables.write(_verified(pairs, fragments, percent), "similar", f"links{turn}")
-        if not links.isEmpty():
-            over = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-            merged = components(over.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "top")
-            roots = tables.write(roots.join(merged, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "similar", f"roots{turn}")
-        turn, lower, centres = turn + 1, centres, centres * 8
-
-    linked = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "root").select("node", "component_id")
-    return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _fragments(docs: DataFrame, size: int) -> DataFrame:
-    """The shingles of chosen documents, one row for each node and fragment of the global order."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                node, fragment, total, held = [], [], [], []
-                for row, found in zip(part.rows, shingle_sets(part, size), strict=True):
-                    for i, some in enumerate(np.split(found, np.searchsorted(found, bounds))):
-                        node.append(row), fragment.append(i), total.append(len(found)), held.append(some.view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(node, pa.int64())), pa.array(fragment, pa.int32()), pa.array(total, pa.int64()), pa.array(held, pa.list_(pa.int64()))],
-                    ["node", "fragment", "total", "shingles"])
-
-    # Copies of a row under one id would repeat its fragments.
-    return (docs.select("node", "text").mapInArrow(cut, "node long, fragment int, total long, shingles array<long>")
-            .dropDuplicates(["node", "fragment"]))
-
-
-def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough: overlaps are counted per fragment and summed per pair."""
-    a = fragments.toDF("a", "fragment", "total_a", "held_a")
-    b = fragments.toDF("b", "fragment", "total_b", "held_b")
-    close = (F.col("total_a") * 100 >= F.col("total_b") * percent) & (F.col("total_b") * 100 >= F.col("total_a") * percent)
-    partial = pairs.join(a, "a").join(b, ["b", "fragment"]).where(close).select(
-        "a", "b", "total_a", "total_b", F.size(F.array_intersect("held_a", "held_b")).alias("overlap"))
-    summed = partial.groupBy("a", "b", "total_a", "total_b").agg(F.sum("overlap").alias("overlap"))
-    return summed.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
+
+    def may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+        # From the first equal fragment on, all others are equal but for those that hold a difference.
+        few = F.greatest(place_a, place_b) * (100 + percent) <= (size_a + size_b) * (100 - percent)
+        return few & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
+
+    def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        a, b = sets.toDF("a", "fragment", "total_a", "held_a"), sets.toDF("b", "fragment", "total_b", "held_b")
+        partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select(
+            "a", "b", "total_a", "total_b", F.size(F.array_intersect("held_a", "held_b")).alias("overlap"))
+        summed = partial.groupBy("a", "b", "total_a", "total_b").agg(F.sum("overlap").alias("overlap"))
+        return summed.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
+
+    return similar_groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), size, FragmentKeys(percent), may_link, confirm, FRAGMENTS)
 
 
 def run_ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

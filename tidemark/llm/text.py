@@ -149,3 +149,20 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of True."""
     turn = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
     return np.flatnonzero(turn == 1), np.flatnonzero(turn == -1)
+
+
+def shingle_sets(part: Slice, size: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of every `size` words in a row, for each document; a shorter text is one shingle."""
+    w = words(part, lower=True)
+    at, key = windows(w, size)
+    edge = np.searchsorted(at, w.first)
+    found = [np.unique(key[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)]
+    count = np.diff(w.first)
+    for i in np.flatnonzero((count > 0) & (count < size)):
+        found[i] = span_hashes(w.hash, w.first[i:i + 1], w.first[i + 1:i + 2])
+    return found
+
+
+def set_hash(found: np.ndarray) -> int | None:
+    """One signed number for a set of hashes; None if it is empty."""
+    return int(span_hashes(found, np.array([0]), np.array([len(found)]))[0].view(np.int64)) if len(found) else None
