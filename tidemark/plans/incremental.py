@@ -11,7 +11,7 @@ run again: the mark has not moved, so it computes the same batch.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidemark.operators import incremental as inc
 from tidemark.operators import models as M
 from tidemark.operators.quality import check_summary
+from tidemark.plans.history import RunHistory
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources.tables import read_source
 
@@ -117,9 +118,7 @@ class PartitionedTable:
 
 def record_checks(wh: Warehouse, tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
     """Run the declared checks of ``names`` and append the results to the check history."""
-    summary = check_summary(tables, only=names).withColumn(
-        "checked_at", F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
-    return wh.write(summary, "monitoring", "check_history", mode="append")
+    return RunHistory(wh.spark).record(check_summary(tables, only=names), "check_history")
 
 
 # -- the four incremental models -------------------------------------------------------

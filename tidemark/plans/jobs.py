@@ -15,6 +15,7 @@ from tidemark.operators import analysis as A
 from tidemark.operators import diagnostics as D
 from tidemark.operators import models as M
 from tidemark.operators import quality as Q
+from tidemark.plans.history import RunHistory
 from tidemark.plans.layers import Layers
 
 # Default clock of the freshness check: the end of the stored market span.
@@ -248,9 +249,8 @@ def run_mixed_interval_days(spark, source_dir):
 
 # -- data quality ---------------------------------------------------------------------
 def _record(layers: Layers, name: str, df: DataFrame) -> DataFrame:
-    """Append a result table to the check history and return what was written."""
-    stamped = df.withColumn("checked_at", F.current_timestamp())
-    return layers.warehouse.write(stamped, "monitoring", name, mode="append").drop("checked_at")
+    """Add a result table to the lasting check history and return what was written."""
+    return RunHistory(layers.spark).record(df, name)
 
 
 def run_not_null_violations(spark, source_dir):

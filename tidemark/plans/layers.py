@@ -9,12 +9,13 @@ is cheaper for one-off analyses that read each input once.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import models as M
 from tidemark.operators.quality import check_summary
+from tidemark.plans.history import RunHistory
 from tidemark.plans.warehouse import LAYERS, Warehouse
 from tidemark.sources.tables import read_source
 
@@ -31,13 +32,19 @@ RECIPES = {
 
 
 class Layers:
-    """The raw tables of one data folder and everything built from them."""
+    """The raw tables of one data folder and everything built from them.
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    ``loaded_by`` leaves out raw rows of later loads; ``given`` holds tables to
+    build on in place of the folder's own.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                 loaded_by: datetime | None = None, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.warehouse = warehouse
-        self._tables: dict[str, DataFrame] = {}
+        self.loaded_by = loaded_by
+        self._tables: dict[str, DataFrame] = dict(given or {})
 
     @classmethod
     def materialized(cls, spark: SparkSession, source_dir: str) -> "Layers":
@@ -57,6 +64,8 @@ class Layers:
                 df = self.warehouse.write(df, LAYERS[name], name, partition_by=parts)
         else:
             df = read_source(self.spark, self.source_dir, name)
+            if self.loaded_by is not None:
+                df = df.where(F.col("process_at") <= F.lit(self.loaded_by))
         self._tables[name] = df
         return df
 
@@ -71,8 +80,7 @@ class Layers:
         tables = self.tables(names)
         if "daily_ohlcv" in names:
             tables["stg_candles"] = self.table("stg_candles")
-        summary = check_summary(tables, only=names).withColumn(
-            "checked_at", F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
+        summary = check_summary(tables, only=names)
         if self.warehouse is None:
             return summary
-        return self.warehouse.write(summary, "monitoring", "check_history", mode="append")
+        return RunHistory(self.spark).record(summary, "check_history")

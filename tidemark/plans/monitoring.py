@@ -1,8 +1,8 @@
 """Anomaly monitoring, the per-check quality report and the scheduled transform cycle.
 
-Anomaly jobs write their metric series to the monitoring history first (one
-partition per run), score the written series, and append the results too, so
-the history keeps both what was measured and what was flagged.
+Anomaly jobs write their metric series to the lasting monitoring history first,
+score the written series, and add the results too, so the history keeps both
+what was measured and what was flagged.
 
 ``transform_cycle`` is one scheduled run from the raw tables to the marts:
 build a layer, run its checks, and stop before the next layer when any check
@@ -13,15 +13,20 @@ block.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.operators import anomalies as An
+from tidemark.operators import quality as Q
 from tidemark.operators.quality import check_summary
+from tidemark.plans.history import RunHistory
 from tidemark.plans.layers import Layers
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_run_id
 
+# Default times of two check runs: within the stored span, and at its end.
+CHECK_TIMES = (datetime(2025, 3, 1), datetime(2025, 4, 1))
 # Day bucket of each monitored table.
 BUCKETS = {
     "stg_candles": lambda: F.to_date("open_time"),
@@ -53,17 +58,11 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def monitored(wh: Warehouse, name: str, series: DataFrame, scorer) -> DataFrame:
-    """Append a metric series and its scored results to the monitoring history."""
-    run = new_run_id()
-    stamp = [F.lit(run).alias("run_id"), F.lit(_now()).cast("timestamp_ntz").alias("measured_at")]
-    kept = wh.write(series.select("*", *stamp), "monitoring", f"{name}_metrics", mode="append",
-                    partition_by=["run_id"])
-    this_run = kept.where(F.col("run_id") == run).drop("run_id", "measured_at")
-    results = scorer(this_run)
-    written = wh.write(results.select("*", *stamp), "monitoring", f"{name}_results",
-                       mode="append", partition_by=["run_id"])
-    return written.where(F.col("run_id") == run).select(*results.columns)
+def monitored(history: RunHistory, name: str, series: DataFrame, scorer, run_id: str | None = None) -> DataFrame:
+    """Add a metric series and its scored results to the monitoring history."""
+    run_id = run_id or new_run_id()
+    measured = history.record(series, f"{name}_metrics", run_id)
+    return history.record(scorer(measured), f"{name}_results", run_id)
 
 
 # -- anomaly jobs --------------------------------------------------------------------
@@ -71,7 +70,7 @@ def run_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusual daily row counts of the staged and ODS tables."""
     L = Layers.materialized(spark, source_dir)
     series = An.volume_series_of({t: (L[t], BUCKETS[t]()) for t in BUCKETS})
-    return monitored(L.warehouse, "volume_anomalies", series, An.score_volume)
+    return monitored(RunHistory(spark), "volume_anomalies", series, An.score_volume)
 
 
 def run_column_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,14 +78,14 @@ def run_column_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     L = Layers.materialized(spark, source_dir)
     series = An.column_series_of(
         {"stg_candles": (L["stg_candles"], BUCKETS["stg_candles"](), ["open_price", "volume"])})
-    return monitored(L.warehouse, "column_anomalies", series, An.score_columns).drop("table_name")
+    return monitored(RunHistory(spark), "column_anomalies", series, An.score_columns).drop("table_name")
 
 
 def run_all_columns_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusual daily statistics of every column of staged candles and daily bars."""
     L = Layers.materialized(spark, source_dir)
     series = An.column_series_of({t: (L[t], BUCKETS[t](), None) for t in ["stg_candles", "daily_ohlcv"]})
-    return monitored(L.warehouse, "all_columns_anomalies", series, An.score_columns)
+    return monitored(RunHistory(spark), "all_columns_anomalies", series, An.score_columns)
 
 
 def run_dimension_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def run_dimension_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     series = An.dimension_series_of({
         "stg_news": (L["stg_news"], ["source"], BUCKETS["stg_news"]()),
         "news_enriched": (L["news_enriched"], ["sentiment", "source"], BUCKETS["news_enriched"]())})
-    return monitored(L.warehouse, "dimension_anomalies", series, An.score_dimensions)
+    return monitored(RunHistory(spark), "dimension_anomalies", series, An.score_dimensions)
 
 
 # -- the quality report ----------------------------------------------------------------
@@ -172,8 +171,7 @@ def run_quality_results(spark: SparkSession, source_dir: str) -> DataFrame:
     L = Layers.materialized(spark, source_dir)
     names = RAW_TABLES + [t for _, built in CYCLE for t in built]
     report = quality_results(L.tables(names), names)
-    return L.warehouse.write(report.withColumn("checked_at", F.lit(_now()).cast("timestamp_ntz")),
-                             "monitoring", "quality_history", mode="append").drop("checked_at")
+    return RunHistory(spark).record(report, "quality_history")
 
 
 # -- one scheduled cycle ---------------------------------------------------------------
@@ -213,10 +211,80 @@ def transform_cycle(layers: Layers) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return wh.write(out.withColumn("finished_at", F.lit(_now()).cast("timestamp_ntz")),
-                    "monitoring", "cycle_history", mode="append").where(F.col("cycle_id") == cycle)
+    return RunHistory(spark).record(out.withColumn("finished_at", F.lit(_now()).cast("timestamp_ntz")), "cycle_history", cycle)
 
 
 def run_transform_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """One scheduled run from the raw tables to the marts, gated by the checks."""
     return transform_cycle(Layers.materialized(spark, source_dir))
+
+
+# -- results of all declared checks, run after run ----------------------------------------
+def declared_results(tables: dict[str, DataFrame], history: RunHistory, run_id: str) -> DataFrame:
+    """One row for each of the 57 declared checks: check_name, table_name, column_name, failures, status.
+
+    ``failures`` counts NULLs for not-null checks, else the rows that the check reports.  The
+    checks of single columns' statistics are part of the all-column series, scored once.
+    """
+    def counted(check: str, found: DataFrame, table: Column, column: Column, failures: Column = F.count(F.lit(1))) -> DataFrame:
+        return found.groupBy(table.alias("table_name"), column.cast("string").alias("column_name")).agg(
+            failures.cast("bigint").alias("failures")).select(F.lit(check).alias("check_name"), "*")
+
+    table, column, none = F.col("table_name"), F.col("column_name"), F.lit("")
+    child, key, _, _ = Q.RELATIONSHIPS[0]
+    volume = An.volume_series_of({t: (tables[t], BUCKETS[t]()) for t in BUCKETS})
+    columns = An.column_series_of({t: (tables[t], BUCKETS[t](), None) for t in ["stg_candles", "daily_ohlcv"]})
+    sources = An.dimension_series_of({t: (tables[t], dims, BUCKETS[t]()) for t, check, dims in ANOMALY_CHECKS if check == "dimension_anomalies"})
+    unusual = {name: monitored(history, name, series, scorer, run_id).where("is_anomaly") for name, series, scorer in [
+        ("volume_anomalies", volume, An.score_volume), ("all_columns_anomalies", columns, An.score_columns),
+        ("dimension_anomalies", sources, An.score_dimensions)]}
+    single = [c for _, check, cols in ANOMALY_CHECKS if check == "column_anomalies" for c in cols]
+    found = [counted("not_null", Q.not_null_results(tables), table, column, F.sum("null_count")),
+             counted("unique", Q.unique_results(tables), table, column),
+             counted("accepted_values", Q.accepted_results(tables), table, column),
+             counted("relationships", Q.relationship_results(tables), F.lit(child), F.lit(key)),
+             counted("column_anomalies", unusual["all_columns_anomalies"].where((table == "stg_candles") & column.isin(single)), table, column),
+             *(counted(name, rows, table, none) for name, rows in unusual.items())]
+    declared = [("not_null", t, c) for t, cols in Q.NOT_NULL.items() for c in cols]
+    declared += [("unique", t, c) for t, c in Q.UNIQUE] + [("accepted_values", t, c) for t, c, _ in Q.ACCEPTED]
+    declared += [("relationships", child, key)]
+    declared += [(check, t, c) for t, check, cols in ANOMALY_CHECKS for c in (cols if check == "column_anomalies" else [""])]
+    names = ["check_name", "table_name", "column_name"]
+    every = tables[child].sparkSession.createDataFrame(declared, ", ".join(f"{n} string" for n in names))
+    failures = F.coalesce("failures", F.lit(0).cast("bigint"))
+    failed = F.when(F.col("check_name").endswith("anomalies"), "warn").otherwise("error")
+    return every.join(reduce(DataFrame.unionByName, found), names, "left").select(
+        *names, failures.alias("failures"), F.when(failures == 0, "pass").otherwise(failed).alias("status"))
+
+
+def latest_beside_previous(results: DataFrame) -> DataFrame:
+    """Each check's result of the latest time beside the one of the time before (NULL if none).
+
+    ``results`` holds rows of ``declared_results`` with detected_at, recorded_at and run_id.  Of
+    several runs for the same time the one recorded last counts.
+    """
+    names = ["check_name", "table_name", "column_name"]
+    once = results.groupBy(*names, "detected_at").agg(
+        F.max_by(F.struct("failures", "status"), F.struct("recorded_at", "run_id")).alias("r"))
+    by_time = Window.partitionBy(*names).orderBy("detected_at")
+    rows = once.select(*names, "detected_at", "r.*", F.lag("r").over(by_time).alias("before"),
+                       F.lead("detected_at").over(by_time).alias("later"))
+    return rows.where("later IS NULL").select(
+        *names, "detected_at", "failures", "status",
+        F.col("before.failures").alias("previous_failures"), F.col("before.status").alias("previous_status"))
+
+
+def run_latest_check_results(spark: SparkSession, source_dir: str, times: tuple[datetime, ...] = CHECK_TIMES,
+                             history: RunHistory | None = None, run_id: str | None = None) -> DataFrame:
+    """Run all declared checks as of each time, and show the latest results beside the ones before.
+
+    A run as of a time sees the raw rows loaded by then.  Results are added to the lasting
+    history; give ``run_id`` again to retry a run.
+    """
+    history, run_id = history or RunHistory(spark), run_id or new_run_id()
+    for at in times:
+        layers = Layers(spark, source_dir, Warehouse.for_run(spark), loaded_by=at)
+        run = f"{run_id}-{at:%Y%m%dT%H%M%S}"
+        results = declared_results(layers.tables(), history, run)
+        history.record(results.select(F.lit(source_dir).alias("source"), F.lit(at).cast("timestamp_ntz").alias("detected_at"), "*"), "check_results", run)
+    return latest_beside_previous(history.read("check_results").where(F.col("source") == source_dir))
