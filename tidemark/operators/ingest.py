@@ -67,12 +67,12 @@ def prune_to(df: DataFrame, col: str, bounds: tuple) -> DataFrame:
 
 
 def document_id(*cols: str) -> Column:
-    """A new document id: the SHA-256 of the natural key (64 hex characters).
+    """A new document id: ``new-`` and the SHA-256 of the natural key.
 
-    Deterministic, so a replayed batch produces the same ids, and longer than
-    the stored 24-character ids, so it never equals one of them.
+    Deterministic, so a replayed batch produces the same ids.  It never equals a
+    stored id, which is hexadecimal text, and sorts after all of them.
     """
-    return F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols]), 256)
+    return F.concat(F.lit("new-"), F.sha2(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols]), 256))
 
 
 def candle_documents(new_candles: DataFrame) -> DataFrame:

@@ -26,8 +26,13 @@ from tidemark.sources.tables import read_source, table_path
 DEFAULT_BATCH_TIME = datetime(2025, 4, 1, 0, 0, 0)
 
 
-class DocumentCollection:
-    """A document collection: stored seed files plus the documents this warehouse appended."""
+class GrowingTable:
+    """A stored table, read in place, plus the rows this warehouse appended to it.
+
+    Only new rows are ever written, so a load costs what it adds and not what is stored.
+    """
+
+    layer = "tables"
 
     def __init__(self, warehouse: Warehouse, name: str, schema, seed_path: str | None = None):
         self.warehouse = warehouse
@@ -36,28 +41,35 @@ class DocumentCollection:
         self.seed_path = seed_path
 
     def read(self) -> DataFrame:
-        spark = self.warehouse.spark
-        parts = []
-        if self.seed_path:
-            parts.append(spark.read.schema(self.schema).parquet(self.seed_path))
-        own = self.warehouse.read_or_none("collections", self.name, self.schema)
-        if own is not None:
-            parts.append(own)
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def append(self, docs: DataFrame) -> None:
-        self.warehouse.write(docs, "collections", self.name, mode="append")
+        if self.seed_path is None:
+            return self.appended()
+        stored = self.warehouse.spark.read.schema(self.schema).parquet(self.seed_path)
+        own = self.warehouse.read_or_none(self.layer, self.name, self.schema)
+        return stored if own is None else stored.unionByName(own)
+
+    def append(self, rows: DataFrame) -> None:
+        self.warehouse.write(rows, self.layer, self.name, mode="append")
 
     def appended(self) -> DataFrame:
-        own = self.warehouse.read_or_none("collections", self.name, self.schema)
+        own = self.warehouse.read_or_none(self.layer, self.name, self.schema)
         return own if own is not None else self.warehouse.spark.createDataFrame([], self.schema)
 
 
+class DocumentCollection(GrowingTable):
+    """A collection of candle or news documents."""
+
+    layer = "collections"
+
+
+class RawTable(GrowingTable):
+    """A table of documents wrapped as JSON envelopes."""
+
+    layer = "raw"
+
+    def __init__(self, warehouse: Warehouse, name: str, seed_path: str | None = None):
+        super().__init__(warehouse, name, RAW_ENVELOPE, seed_path)
+
+
 def _materialize(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once and continue from the files (cuts lineage)."""
     return wh.write(df, "staging", name)
@@ -116,34 +128,23 @@ def _empty_entries(spark):
 
 
 # -- load ------------------------------------------------------------------------------
-def ensure_raw_table(wh: Warehouse, name: str, seed: DataFrame | None) -> DataFrame:
-    """The raw table in the warehouse, created (from a seed, or empty) when absent."""
-    existing = wh.read_or_none("raw", name, RAW_ENVELOPE)
-    if existing is not None:
-        return existing
-    first = seed if seed is not None else wh.spark.createDataFrame([], RAW_ENVELOPE)
-    return wh.write(first.select(*RAW_ENVELOPE.fieldNames()), "raw", name)
+def load_raw(raw: RawTable, docs: DataFrame, process_at: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Add documents not yet loaded to the raw table; return the table.
 
-
-def load_raw(wh: Warehouse, name: str, docs: DataFrame, raw: DataFrame,
-             process_at: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Upsert documents not yet loaded into the raw table; skip the write when nothing is new.
-
-    The unloaded ids come from an anti-join on the executors; the batch is
-    written once and, holding only new ids, is appended to the table.
+    The unloaded ids come from an anti-join on the executors.  The table gets no file when
+    nothing is new.
     """
-    batch = _materialize(wh, I.load_raw(docs, raw, process_at), f"{name}_batch")
+    batch = _materialize(raw.warehouse, I.load_raw(docs, raw.read(), process_at), f"{raw.name}_batch")
     if not batch.isEmpty():
-        wh.write(batch, "raw", name, mode="append")
-    return wh.read("raw", name, RAW_ENVELOPE)
+        raw.append(batch)
+    return raw.read()
 
 
-def upsert_raw_table(wh: Warehouse, name: str, docs: DataFrame,
+def upsert_raw_table(wh: Warehouse, name: str, raw: DataFrame, docs: DataFrame,
                      process_at: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Reload every document into the raw table, replacing rows by id (last write wins)."""
-    raw = wh.read("raw", name, RAW_ENVELOPE)
+    """Write the raw table with every document reloaded, replacing rows by id (last write wins)."""
     batch = _materialize(wh, I.to_raw_envelope(docs, process_at), f"{name}_upsert_batch")
-    return wh.replace(I.upsert_raw(raw, batch), "raw", name)
+    return wh.write(I.upsert_raw(raw, batch), "raw", name)
 
 
 # -- jobs of (spark, data folder) -------------------------------------------------------
@@ -223,14 +224,13 @@ def run_upsert_raw(spark: SparkSession, source_dir: str,
                    process_at: datetime = DEFAULT_BATCH_TIME) -> DataFrame:
     """The raw candle table after reloading every candle document."""
     wh = Warehouse.for_run(spark)
-    ensure_raw_table(wh, "raw_klines", read_source(spark, source_dir, "raw_klines"))
-    return upsert_raw_table(wh, "raw_klines", read_source(spark, source_dir, "kline_docs"), process_at)
+    return upsert_raw_table(wh, "raw_klines", read_source(spark, source_dir, "raw_klines"),
+                            read_source(spark, source_dir, "kline_docs"), process_at)
 
 
 def _load_job(spark, source_dir, docs_name, raw_name, process_at):
-    wh = Warehouse.for_run(spark)
-    raw = ensure_raw_table(wh, raw_name, read_source(spark, source_dir, raw_name))
-    return load_raw(wh, raw_name, read_source(spark, source_dir, docs_name), raw, process_at)
+    raw = RawTable(Warehouse.for_run(spark), raw_name, table_path(source_dir, raw_name))
+    return load_raw(raw, read_source(spark, source_dir, docs_name), process_at)
 
 
 def run_load_raw_klines(spark: SparkSession, source_dir: str,
