@@ -47,6 +47,20 @@ def test_all_rows_and_sections_without_article(html, text):
     assert main_text(html.format(PARAGRAPH)) == text.format(PARAGRAPH)
 
 
+@pytest.mark.parametrize("html", [
+    "<article><p>Short.</article><div class=ad><p>{0} {0}<p>{0}</div>",
+    "<div class='ad banner'><p>{0} {0}<p>{0}</div><div><p>Short.</div>",
+    "<article><p>Short.<div class=notice><p>{0}</div></article>",
+    "<div id=page><div class=cookie-notice>{0}</div><p>Short.</p><div class=sidebar><p>{0}</div></div>",
+    "<article><p>Short.</article><div class=related><article><p>{0}</article><article><p>{0}</article></div>",
+    "<article><p>Short.<section id=comments>" + "<article class=comment><p>{0}</article>" * 15 + "</section></article>",
+    "<div><p>Short.</div><ol class=comment-list>" + "<li><p>{0}" * 15 + "</ol>",
+    "<div class=with-comments><main><p>Short.</main><div id=disqus_thread>{0}</div></div>",
+])
+def test_furniture_goes_whatever_its_length(html):
+    assert main_text(html.format(PARAGRAPH)) == "Short."
+
+
 def test_names_that_mark_everything_mark_nothing():
     html = "".join(f"<div class='text widget'><p>{i} {PARAGRAPH}</p></div>" for i in range(5))
     assert main_text(f"<div>{html}</div>") == "\n".join(f"{i} {PARAGRAPH}" for i in range(5))

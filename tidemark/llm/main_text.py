@@ -31,8 +31,8 @@ AROUND = re.compile(
 DISCUSSION = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
 AROUND_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 HEAD_TAGS = frozenset("base head html link meta".split())
-# A form or a container with such a name is furniture up to this share of the page's prose; a discussion may be longer.
-FURNITURE_SHARE, DISCUSSION_SHARE = 0.4, 0.9
+# Names such as has-sidebar tell what a container holds, not what it is.
+STATES = re.compile(r"(?<![^\s\"'])(?:has|with|no|without|show|hide)[-_][^\s\"']*", re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr br input picture source audio video acronym".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,17 +48,17 @@ ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}
 class Element:
     """A block element; `around` is true inside menus, adverts and other page furniture.
 
-    `doubt` is the share of the page's prose up to which the element counts as furniture: 1 if its
-    tag says so, 0 if nothing does.  `prose` and `articles` count what it holds.
+    `sign` is what suggests furniture: its "tag", its "name", that of a "discussion", or nothing.
+    `articles` and `mains` count the elements of these kinds that it holds or is.
     """
 
     tag: str
     parent: Element | None = None
-    doubt: float = 0.0
+    sign: str = ""
     around: bool = False
     score: float = 0.0
-    prose: int = 0
     articles: int = 0
+    mains: int = 0
 
 
 @dataclass
@@ -115,7 +115,7 @@ def read_blocks(html: str) -> list[Block]:
                 top = top.parent
             if tag not in EMPTY:
                 names = " ".join(m[1] for m in NAMED.finditer(found["attributes"])) if found["attributes"] else ""
-                top = Element(tag, top, doubt(tag, names, top))
+                top = Element(tag, top, furniture_sign(tag, names, top))
                 elements.append(top)
         block = Block(top)
     add(html[at:])
@@ -127,47 +127,37 @@ def read_blocks(html: str) -> list[Block]:
     return [b for b in blocks if not b.element.around]
 
 
-def doubt(tag: str, names: str, parent: Element) -> float:
-    """Up to which share of a page's prose an element counts as furniture."""
+def furniture_sign(tag: str, names: str, parent: Element) -> str:
+    """What suggests that an element is page furniture."""
     if tag in AROUND_TAGS or tag == "header" and not within(parent):
-        return 1.0
+        return "tag"
     if tag == "main":
-        return 0.0
-    if names and DISCUSSION.search(names):
-        return DISCUSSION_SHARE
-    return FURNITURE_SHARE if tag == "form" or names and AROUND.search(names) else 0.0
+        return ""
+    names = STATES.sub("", names) if names else ""
+    if DISCUSSION.search(names):
+        return "discussion"
+    return "name" if tag == "form" or AROUND.search(names) else ""
 
 
 def mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
-    """Set `around` for elements in the order they were opened.
+    """Set `around` for elements in the order they were opened, by structure and never by length.
 
-    Forms and layout wrappers may enclose the whole page, so a name alone does not make
-    furniture: what holds the page's only articles or much of its prose is kept.  Where names
-    would leave next to nothing of the prose, as where every paragraph is a "widget", they are
-    not heeded, except those of discussions.
+    Forms and layout wrappers may enclose the whole page, so what holds all of a page's articles,
+    or its <main>, is no furniture.  Where names would leave no text at all, as where every
+    paragraph is a "widget", they are not heeded, except those of discussions.
     """
     for e in elements:
-        e.around = e.doubt == 1 or e.parent is not None and e.parent.around
-        e.articles = int(e.tag in ARTICLES and not e.doubt and not e.around)
-    for b in blocks:
-        if not b.element.around and (b.element.tag in PARAGRAPHS or len(b.text) > 80) and b.linked < 0.5 * len(b.text):
-            b.element.prose += len(b.text)
-    own = [e.prose for e in elements]
+        e.around = e.sign in ("tag", "discussion") or e.parent is not None and e.parent.around
+        e.articles, e.mains = int(e.tag in ARTICLES and not e.sign and not e.around), int(e.tag == "main")
     for e in reversed(elements):
         if e.parent:
-            e.parent.prose += e.prose
             e.parent.articles += e.articles
-    page = elements[0]
-    for least in (FURNITURE_SHARE, DISCUSSION_SHARE):
-        talk = left = 0
-        for e, prose in zip(elements, own, strict=True):
-            e.around = e.parent is not None and e.parent.around or e.doubt == 1
-            if not e.around and e.doubt >= least:
-                only = e.doubt < DISCUSSION_SHARE and e.articles and e.articles == page.articles
-                e.around = not only and e.prose <= e.doubt * page.prose
-                talk += e.prose if e.around and e.doubt == DISCUSSION_SHARE else 0
-            left += 0 if e.around else prose
-        if left and left >= 0.1 * (page.prose - talk):
+            e.parent.mains += e.mains
+    for heeded in (("tag", "discussion", "name"), ("tag", "discussion")):
+        for e in elements:
+            wrapper = e.mains or e.sign == "name" and e.articles and e.articles == elements[0].articles
+            e.around = e.parent is not None and e.parent.around or e.sign == "tag" or e.sign in heeded and not wrapper
+        if not all(b.element.around for b in blocks):
             break
 
 
