@@ -164,6 +164,15 @@ class TermSlice:
         return self.term[at[best]], score[best]
 
 
+def _added(some: pa.Table, most: int) -> pa.Table:
+    """One row for a source: the sums of its rows over peers, and the best of all terms."""
+    rows = some.to_pydict()
+    best = sorted((-score, item.encode()) for items, scores in zip(rows["items"], rows["scores"], strict=True) for item, score in zip(items, scores, strict=True))[:most]
+    total = np.sum(np.array(rows["peers"], np.int64), axis=0)
+    row = rows["lang"][0], rows["source"][0], total.tolist(), [item.decode() for _, item in best], [-score for score, _ in best]
+    return pa.Table.from_batches([_batch([row], ROWS)])
+
+
 def audit_sources(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) -> DataFrame:
     """Rank for each (lang, source) its peers and its typical terms: lang, source, part, item, value, rank.
 
@@ -198,16 +207,18 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) -
                     yield _batch([(lang, name, some.against_peers(own).tolist(), [terms[t] for t in best], scores.tolist())], ROWS)
 
     rows = index.join(peers, "lang").select("lang", "terms", "names", "holders", "source", "count", "peer_names", "peer_totals", "terms_in_all")
-    rows = tables.write(rows.mapInArrow(score, ROWS), "divergence", "rows")
-
-    nothing = peers.select("lang", F.explode("peer_names").alias("source"), F.transform("peer_names", lambda _: F.lit(0).cast("long")).alias("peers"))
-    sums = rows.select("lang", "source", "peers").union(nothing).select("lang", "source", F.posexplode("peers").alias("peer", "value"))
-    sums = sums.groupBy("lang", "source", "peer").agg(F.sum("value").alias("value"))
-    pairs = sums.join(peers, "lang").select("lang", "source", F.lit("pair").alias("part"), F.get("peer_names", "peer").alias("item"), "value").where("item <> source")
-    terms = rows.select("lang", "source", F.lit("term").alias("part"), F.explode(F.arrays_zip("items", "scores")).alias("t"))
-    terms = terms.select("lang", "source", "part", F.col("t.items").alias("item"), F.col("t.scores").alias("value"))
+    # Each task's rows of a source are added up whole, before they are laid out by peer.
+    nothing = peers.select("lang", F.explode("peer_names").alias("source"), F.transform("peer_names", lambda _: F.lit(0).cast("long")).alias("peers"),
+                           F.array().cast("array<string>").alias("items"), F.array().cast("array<long>").alias("scores"))
+    rows = rows.mapInArrow(score, ROWS).union(nothing).groupBy("lang", "source").applyInArrow(lambda some: _added(some, most_terms), ROWS)
+    rows = tables.write(rows, "divergence", "rows")
+
+    pairs = rows.join(peers, "lang").select("lang", "source", F.explode(F.arrays_zip("peer_names", "peers")).alias("t"))
+    pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), F.col("t.peer_names").alias("item"), F.col("t.peers").alias("value")).where("item <> source")
+    terms = rows.select("lang", "source", F.explode(F.arrays_zip("items", "scores")).alias("t"))
+    terms = terms.select("lang", "source", F.lit("term").alias("part"), F.col("t.items").alias("item"), F.col("t.scores").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).union(terms.withColumn("rank", rank).where(F.col("rank") <= most_terms))
+    return pairs.union(terms).withColumn("rank", rank)
 
 
 def run_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
