@@ -73,7 +73,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         summed = partial.groupBy("a", "b", "total_a", "total_b").agg(F.sum("overlap").alias("overlap"))
         return summed.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
 
-    return similar_groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), size, FragmentKeys(percent), may_link, confirm, FRAGMENTS)
+    return similar_groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), percent, size, FragmentKeys(percent), may_link, confirm, FRAGMENTS)
 
 
 def run_ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

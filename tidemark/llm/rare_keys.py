@@ -5,6 +5,8 @@ keys from rare to frequent, two similar sets already share one of their first fe
 nominate pairs; passages that very many documents hold come last and nominate none.  Copies are one
 node from the start.  Members of a key's list are compared with its most typical member first, and
 later only across the groups that are still apart, so a large group is never expanded into all pairs.
+Across groups, each set's parity bits (of how many hashes end on each number) bound the difference of
+two sets from below, which leaves few pairs to verify and loses none.
 
 How often a key occurs is counted per slice of documents: a key sends one entry for each slice that
 holds it, and gets one answer back, however many documents share it.
@@ -28,16 +30,17 @@ from tidemark.plans.warehouse import Warehouse
 KEY_BYTES = 6
 LOW = np.uint64((1 << 8 * KEY_BYTES) - 1)
 SETS = "slice long, nodes binary, sizes binary, counts binary, limits binary, keys binary"
-OWN = ["doc_id", "n_shingles", "node"]
+OWN = ["doc_id", "n_shingles", "node", "parity"]
+PARITY = 16  # numbers of 64 bits
 
 Keyed = Callable[[np.ndarray], list[tuple[np.ndarray, int]]]
 
 
-def similar_groups(docs: DataFrame, size: int, keyed: Keyed, may_link: Callable[[Column, Column, Column, Column], Column],
+def similar_groups(docs: DataFrame, percent: int, size: int, keyed: Keyed, may_link: Callable[[Column, Column, Column, Column], Column],
                    confirm: Callable[[DataFrame, DataFrame], DataFrame], fragments: int = 1) -> DataFrame:
     """One row per row of `docs` (doc_id long, text): doc_id, n_shingles and component_id.
 
-    `keyed(set)` gives the keys of a set of shingle hashes with the number of its rarest keys that
+    Sets link when their Jaccard similarity is at least `percent` / 100.  `keyed(set)` gives the keys of a set of shingle hashes with the number of its rarest keys that
     nominate pairs; a set may have several such descriptions.  `may_link(size, place, other size, other place)`
     says if two sets can be similar when their first common key has these places.  `confirm(pairs, sets)`
     returns the pairs (a, b) that are; `sets` holds their shingles by node and fragment.
@@ -67,9 +70,15 @@ def similar_groups(docs: DataFrame, size: int, keyed: Keyed, may_link: Callable[
 
     rooted = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = rooted.groupBy("bucket").agg(F.min(F.struct("place", "node", "root")).alias("main"))
-    rooted = tables.write(rooted.join(main, "bucket").select(*lists.columns, "root", (F.col("root") != F.col("main.root")).alias("aside")), "similar", "rooted")
-    across = (rooted.where("aside").alias("x").join(rooted.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
-              .where(F.col("x.root") != F.col("y.root")).where(apart("x", "y")))
+    aside = F.col("root") != F.col("main.root")
+    rooted = tables.write(rooted.join(main, "bucket").select(*lists.columns, "root", aside.alias("aside")), "similar", "rooted")
+    open_lists = rooted.join(rooted.where("aside").select("bucket").distinct(), "bucket", "left_semi")
+    parity = nodes.join(open_lists.select("node").distinct(), "node", "left_semi").select("node", "parity").dropDuplicates(["node"])
+    open_lists = tables.write(open_lists.join(parity, "node"), "similar", "open")
+    differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY)), F.lit(0))
+    across = (open_lists.where("aside").alias("x").join(open_lists.alias("y"), F.col("x.bucket") == F.col("y.bucket"))
+              .where(F.col("x.root") != F.col("y.root")).where(apart("x", "y"))
+              .where(differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
     more = links(across.select(*ends).distinct(), "across")
     if not more.isEmpty():
         roots = components(found.union(more))
@@ -81,6 +90,11 @@ def similar_groups(docs: DataFrame, size: int, keyed: Keyed, may_link: Callable[
     return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    odd = np.bincount((found & np.uint64(64 * PARITY - 1)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _measured(docs: DataFrame, size: int, keyed: Keyed) -> DataFrame:
     """Rows of the documents (size and hash of their sets), and for each slice one row with its distinct sets' keys."""
 
@@ -95,13 +109,14 @@ def _measured(docs: DataFrame, size: int, keyed: Keyed) -> DataFrame:
                 packed = [np.array(node, np.int64), np.array(held, np.int64), np.array([len(k) for k in keys], np.int32), np.array(limit, np.int32)]
                 row = [pa.array([number]), *(pa.array([p.tobytes()], pa.binary()) for p in packed),
                        pa.array([exchange.to_bytes(np.concatenate([*keys, np.zeros(0, np.uint64)]), KEY_BYTES)], pa.binary())]
-                own = [batch.column(0)[part.rows.start:part.rows.stop], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64())]
+                own = [batch.column(0)[part.rows.start:part.rows.stop], pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                       pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([c, pa.nulls(1, c.type)]) for c in own] + [pa.concat_arrays([pa.nulls(len(sets), c.type), c]) for c in row],
                     [*OWN, "slice", "nodes", "sizes", "counts", "limits", "keys"])
                 number += 1
 
-    return docs.mapInArrow(measure, f"doc_id long, n_shingles long, node long, {SETS}")
+    return docs.mapInArrow(measure, f"doc_id long, n_shingles long, node long, parity array<long>, {SETS}")
 
 
 def _lists(sets: DataFrame) -> DataFrame:

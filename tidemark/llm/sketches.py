@@ -65,7 +65,7 @@ def group_by_sketches(docs: DataFrame, percent: int = 80, size: int = 5, retaine
         overlap = full.select("a", "b", F.size(F.array_intersect("held_a", "held_b")).alias("overlap"), (F.size("held_a") + F.size("held_b")).alias("total"))
         return overlap.where(F.col("overlap") * 100 >= (F.col("total") - F.col("overlap")) * percent).select("a", "b")
 
-    grouped = similar_groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), size, keyed, may_link, confirm)
+    grouped = similar_groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), percent, size, keyed, may_link, confirm)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
