@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from tidemark.llm.quality import page_features, score_documents, train
+from tidemark.llm.quality import extract_features, page_features, score_documents, train
 from tidemark.llm.text import slices
 
 DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
@@ -25,7 +25,8 @@ def test_held_out_labels_and_odd_rows(spark):
     odd = [(2000, None, None, None, None), (2001, "", "en", None, None), (None, "no id", "en", "news", None), (0, "again", "en", "news", None), (2002, "la " * 30000, "", "", "")]
     table = spark.createDataFrame(docs + odd, DOCS)
     known = spark.createDataFrame([x for x in labels if x[0] % 3] + [(5000, 1, None), (None, 0, 0), (5001, None, None)], "doc_id long, quality int, toxic int")
-    scored = score_documents(table, train(table, known, rounds=2, exchanged=50)).collect()
+    features = extract_features(table)
+    scored = score_documents(features, train(features, known, rounds=2, exchanged=50)).collect()
     assert len(scored) == len(docs + odd) and all(0 <= r.unfit_score <= 1 for r in scored)
     got = {r.doc_id: r.unfit_score >= 0.5 for r in scored if r.text != "again"}
     unseen = [x for x in labels if x[0] % 3 == 0]
@@ -41,7 +42,7 @@ def test_names_with_a_common_ending_differ():
 
 
 def test_without_labels_everything_is_fit(spark):
-    table = spark.createDataFrame([(1, "text", "en", "a", "x")], DOCS)
+    table = extract_features(spark.createDataFrame([(1, "text", "en", "a", "x")], DOCS))
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert [r.unfit_score for r in score_documents(table, train(table, none)).collect()] == [0.5]
     assert score_documents(table.limit(0), train(table.limit(0), none)).count() == 0

@@ -26,6 +26,7 @@ BITS = 18
 MARKS = SPACED & ~ALPHANUMERIC
 MARKS[65:91] = False
 INPUTS = ["text", "lang", "source"]
+VIEWS = ["text_view", "page_view"]
 
 
 @dataclass
@@ -125,44 +126,55 @@ class QualityModel:
     combine: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0, 0.0]))
 
 
+def _view(stored: pa.Array) -> Features:
+    lists = [np.frombuffer(x, np.int32) for x in stored.to_pylist()]
+    return Features(np.concatenate([*lists, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, lists)]))
+
+
 def _features(rows: list[dict]) -> tuple[Features, Features]:
-    made = []
-    for view in ("text_view", "page_view"):
-        lists = [np.frombuffer(r[view], np.int32) for r in rows]
-        made.append(Features(np.concatenate([*lists, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, lists)])))
-    return made[0], made[1]
+    text, page = (_view(pa.array([r[v] for r in rows], pa.binary())) for v in VIEWS)
+    return text, page
+
+
+def extract_features(docs: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Write the features of both views beside the kept columns (all by default), for training and scoring.
+
+    Takes text, lang and source, any of which may be null; text_view and page_view are replaced if present.
+    """
+    docs = docs.drop(*VIEWS)
+    kept = [c for c in docs.columns if keep is None or c in keep]
+    made = docs.select(*(F.col(c).alias(f"in_{i}") for i, c in enumerate(INPUTS)), *kept)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                own = batch.slice(part.rows.start, len(part.rows))
+                views = text_features(part), page_features(part, own.column(1).to_pylist(), own.column(2).to_pylist())
+                lists = [pa.array([v.places[a:b].astype(np.int32).tobytes() for a, b in zip(v.first[:-1], v.first[1:], strict=True)], pa.binary()) for v in views]
+                yield pa.RecordBatch.from_arrays([*own.columns[3:], *lists], [*kept, *VIEWS])
 
+    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(v, T.BinaryType()) for v in VIEWS])
+    return Warehouse.for_run(docs.sparkSession).write(made.mapInArrow(extract, schema), "quality", "features")
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 16_000, rounds: int = 3, exchanged: int = 1_000) -> QualityModel:
+
+def train(features: DataFrame, labels: DataFrame, sample: int = 16_000, rounds: int = 3, exchanged: int = 1_000) -> QualityModel:
     """Co-train both views on about `sample` labelled rows and on all other documents.
 
-    Takes docs (doc_id, text, lang, source) and labels (doc_id, quality, toxic); a document is
+    Takes the features of docs with their doc_id, and labels (doc_id, quality, toxic); a document is
     unfit if quality is 0 or toxic is 1, and a label without either value is left out.  The
     sample is chosen by a hash of the id.  Each round scores all documents outside the sample,
     and each view passes on the `exchanged` rows of either class that it is surest of.  Every
     fifth row of the sample is kept for calibration.  Without labels everything counts as fit.
     """
-    spark = docs.sparkSession
-    chosen = (labels.where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id")
+    chosen = (labels.where("doc_id is not null and (quality is not null or toxic is not null)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max(((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("unfit")))
     total = chosen.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    chosen = chosen.where(place < int(min(1.0, sample / max(total, 1)) * (1 << 30)))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                own = batch.slice(part.rows.start, len(part.rows))
-                views = text_features(part), page_features(part, own.column(2).to_pylist(), own.column(3).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(0), *[pa.array([v.places[a:b].astype(np.int32).tobytes() for a, b in zip(v.first[:-1], v.first[1:], strict=True)], pa.binary()) for v in views]],
-                    ["doc_id", "text_view", "page_view"])
-
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *INPUTS).where("doc_id is not null")
-    features = ids.mapInArrow(extract, "doc_id long, text_view binary, page_view binary")
-    # The sample has a fixed size, so the join can send it to every task.
-    features = Warehouse.for_run(spark).write(features.join(F.broadcast(chosen), "doc_id", "left"), "quality", "features")
-    known = [r.asDict() for r in features.where("unfit is not null").collect()]
+    # The sample has a fixed size, so joins can send it to every task.
+    chosen = F.broadcast(chosen.where(place < int(min(1.0, sample / max(total, 1)) * (1 << 30))))
+    features = features.select(F.col("doc_id").cast("long").alias("doc_id"), *VIEWS).where("doc_id is not null")
+    others = features.join(chosen, "doc_id", "left_anti")
+    known = [r.asDict() for r in features.join(chosen, "doc_id").collect()]
     known.sort(key=lambda r: (r["doc_id"], r["text_view"]))
     if not known:
         return QualityModel()
@@ -179,7 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 16_000, rounds: int
             weights.append(fit_logistic(_features(rows)[view], target(rows)))
         if turn < rounds:
             for view in (0, 1):
-                for r in surest(features.where("unfit is null"), view, weights[view], exchanged):
+                for r in surest(others, view, weights[view], exchanged):
                     given[1 - view].setdefault((r["doc_id"], r["text_view"]), r)
     views = _features(checked)
     scores = np.column_stack([v.score(w) for v, w in zip(views, weights, strict=True)])
@@ -192,12 +204,10 @@ def surest(features: DataFrame, view: int, weights: np.ndarray, count: int, sure
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [np.frombuffer(x, np.int32) for x in batch.column(view + 1).to_pylist()]
-            own = Features(np.concatenate([*lists, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, lists)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(own.score(sent.value.astype(np.float64)))],
-                                             ["doc_id", "text_view", "page_view", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(_view(batch.column(view + 1)).score(sent.value.astype(np.float64)))],
+                                             ["doc_id", *VIEWS, "score"])
 
-    scored = features.select("doc_id", "text_view", "page_view").mapInArrow(
+    scored = features.select("doc_id", *VIEWS).mapInArrow(
         score, "doc_id long, text_view binary, page_view binary, score double")
     cuts = scored.agg(F.percentile_approx("score", [0.02, 0.98], 1000)).first()[0]
     if cuts is None:
@@ -211,33 +221,28 @@ def surest(features: DataFrame, view: int, weights: np.ndarray, count: int, sure
     return found
 
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add text_score, page_score (log-odds of the views) and unfit_score (0 to 1) to every row.
+def score_documents(features: DataFrame, model: QualityModel) -> DataFrame:
+    """Replace the features of every row by text_score, page_score (log-odds of the views) and unfit_score (0 to 1).
 
-    Keeps all columns; those three are replaced if present.  Needs text, lang and source, any of
-    which may be null.
+    All other columns stay; those three are replaced if present.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = features.sparkSession.sparkContext.broadcast(model)
     names = ["text_score", "page_score", "unfit_score"]
-    docs = docs.drop(*names)
-    at = [docs.columns.index(c) for c in INPUTS]
+    kept = features.drop(*names, *VIEWS)
+    columns = [*kept.columns, *names]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
         for batch in batches:
-            for part in slices(batch.column(at[0])):
-                own = batch.slice(part.rows.start, len(part.rows))
-                a = text_features(part).score(m.text)
-                b = page_features(part, own.column(at[1]).to_pylist(), own.column(at[2]).to_pylist()).score(m.page)
-                p = 1 / (1 + np.exp(-np.clip(np.column_stack([a, b, np.ones(len(a))]) @ m.combine, -30, 30)))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(a), pa.array(b), pa.array(p)], [*own.schema.names, *names])
+            a, b = (_view(batch.column(i)).score(w) for i, w in enumerate((m.text, m.page)))
+            p = 1 / (1 + np.exp(-np.clip(np.column_stack([a, b, np.ones(len(a))]) @ m.combine, -30, 30)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(a), pa.array(b), pa.array(p)], columns)
 
-    return docs.mapInArrow(score, T.StructType(docs.schema.fields + [T.StructField(n, T.DoubleType()) for n in names]))
+    return features.select(*VIEWS, *kept.columns).mapInArrow(score, T.StructType(kept.schema.fields + [T.StructField(n, T.DoubleType()) for n in names]))
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the co-trained classifiers and say which ones to keep."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", *INPUTS)
-    model = train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_documents(docs, model).select("doc_id", "text_score", "page_score", "unfit_score",
-                                               (F.col("unfit_score") < 0.5).alias("keep"))
+    features = extract_features(spark.read.parquet(f"{data_dir}/documents.parquet"), ("doc_id",))
+    model = train(features, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return score_documents(features, model).withColumn("keep", F.col("unfit_score") < 0.5)
