@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontaminate import remove_benchmark_text
 from tidemark.llm.jaccard_join import similar_documents
 from tidemark.llm.packing import pack_documents
-from tidemark.llm.quality import score_documents, train
+from tidemark.llm.quality import extract_features, score_documents, train
 from tidemark.llm.secret_scan import redact, scan_secrets
 from tidemark.plans.warehouse import Warehouse
 
@@ -26,8 +26,9 @@ def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the co-trained quality classifier rejects."""
-    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_documents(docs, model).where("unfit_score < 0.5").select(*docs.columns)
+    features = extract_features(docs)
+    model = train(features, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return score_documents(features, model).where("unfit_score < 0.5").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
