@@ -47,3 +47,22 @@ def test_families_are_kept_apart():
 def test_null_ids_and_empty_table(documents):
     assert [r.n_removed for r in remove_repeated_strings(documents([(None, "a" * 500)])).collect()] == [0]
     assert remove_repeated_strings(documents([])).count() == 0
+
+
+def test_many_segments_in_one_index():
+    rng = random.Random(8)
+    parts = [bytes(rng.choice(b"ab") for _ in range(30)) for _ in range(12)]
+    segments = [b"".join(rng.choice(parts) for _ in range(rng.randrange(1, 5)))[rng.randrange(20):] for _ in range(300)]
+    numbers = np.sort(np.array([rng.randrange(9) for _ in segments]))
+    text = np.frombuffer(b"\xff".join([*segments, b""]), np.uint8)
+    got = repeated_starts(text, np.repeat(numbers, [len(s) + 1 for s in segments]), 25)
+    count = Counter((f, s[p:p + 25]) for f, s in zip(numbers, segments) for p in range(len(s) - 24))
+    want = [p + 25 <= len(s) and count[f, s[p:p + 25]] > 1 for f, s in zip(numbers, segments) for p in range(len(s) + 1)]
+    assert got.tolist() == want
+
+
+def test_stored_documents(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()}
+    assert got == brute(rows, 200)

@@ -80,47 +80,65 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[size - 1:size - 1 + n])
 
 
-def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common start of the suffixes at a and b, eight bytes at a time."""
-    padded = np.concatenate([text, np.arange(16, dtype=np.uint8)])
-    wide = np.ndarray((len(text) + 8,), "<u8", padded.tobytes(), strides=(1,))
-    length, live = np.zeros(len(a), np.int64), np.arange(len(a))
-    while len(live):
-        x, y = a[live] + length[live], b[live] + length[live]
-        inside = np.maximum(x, y) < len(text)
-        differ = wide[np.minimum(x, len(text))] ^ wide[np.minimum(y, len(text))]
-        same = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.int64) >> 3
-        length[live] += np.where(inside, same, 0)
-        live = live[inside & (differ == 0)]
-    return length
+class RunIndex:
+    """The runs of a Burrows-Wheeler transform of segments, with a sampled text position at both ends of each.
 
+    `text` holds segments, each closed by SEPARATOR; `family` numbers, for each place, the segments
+    that are compared with each other.  Suffixes are sorted by family and as if every separator were a
+    symbol of its own, so that suffixes of different segments never tie.  Rows whose preceding bytes are equal
+    form a run; the transform and the order of suffixes themselves are not kept.
+    """
 
-def repeated_starts(text: np.ndarray, family: np.ndarray, length: int) -> np.ndarray:
-    """Flags the places whose next `length` bytes also start elsewhere in the same family.
+    def __init__(self, text: np.ndarray, family: np.ndarray):
+        self.text = text
+        close = text == SEPARATOR
+        self.close = np.flatnonzero(close)
+        order = suffix_array(np.where(close, SEPARATOR - 1 + np.cumsum(close), text), SEPARATOR + len(self.close), family)
+        before = text[order - 1]
+        start = np.flatnonzero((np.diff(before, prepend=SEPARATOR) != 0) | (before == SEPARATOR) | (np.diff(family[order], prepend=-1) != 0))
+        self.heads, self.lengths = before[start], np.diff(start, append=len(order))
+        self.first, self.last = order[start], order[start + self.lengths - 1]
+        self.families = family[self.first]
 
-    `text` holds segments, each closed by SEPARATOR.  Rows of the sorted suffixes whose
-    preceding byte equals that of the row before belong to one run of the transform.  Inside a
-    run a match with the neighbouring row is one byte shorter than the match that starts one
-    byte earlier in the text, so only the rows at run ends are measured.
-    """
-    order = suffix_array(text, 256, family)
-    before = text[order - 1]
-    breaks = np.ones(len(order) + 1, bool)
-    breaks[1:-1] = (before[1:] != before[:-1]) | (before[1:] == SEPARATOR) | (np.diff(family[order]) != 0)
-    longest = np.zeros(len(text), np.int64)
-    place = np.arange(len(text))
-    for side, ends in ((-1, np.flatnonzero(breaks[:-1])), (1, np.flatnonzero(breaks[1:]))):
-        other = ends + side
-        valid = (other >= 0) & (other < len(order))
-        sampled, measured = order[ends], np.zeros(len(ends), np.int64)
-        x, y = order[ends[valid]], order[other[valid]]
-        measured[valid] = np.where(family[x] == family[y], _common(text, x, y), 0)
-        total, known = np.zeros(len(text), np.int64), np.zeros(len(text), bool)
-        total[sampled], known[sampled] = measured + sampled, True
-        last = np.maximum.accumulate(np.where(known, place, 0))
-        longest = np.maximum(longest, total[last] - place)
-    close = np.flatnonzero(text == SEPARATOR)
-    return (longest >= length) & (close[np.searchsorted(close, place)] - place >= length)
+    def left(self, place: np.ndarray) -> np.ndarray:
+        """Bytes from each place to the end of its segment."""
+        return self.close[np.searchsorted(self.close, place)] - place
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Length of the common start of the suffixes at a and b, within their segments; eight bytes at a time."""
+        padded = np.concatenate([self.text, np.zeros(8, np.uint8)])
+        wide = np.ndarray((len(self.text) + 1,), "<u8", padded.tobytes(), strides=(1,))
+        most = np.minimum(self.left(a), self.left(b))
+        length, live = np.zeros(len(a), np.int64), np.flatnonzero(most > 0)
+        while len(live):
+            differ = wide[a[live] + length[live]] ^ wide[b[live] + length[live]]
+            length[live] += np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.int64) >> 3
+            live = live[(differ == 0) & (length[live] < most[live])]
+        return np.minimum(length, most)
+
+    def longest_matches(self) -> np.ndarray:
+        """For each place of the text, the longest match of what starts there with another place of its family.
+
+        The best match of a row is a neighbouring row.  Inside a run it is one byte shorter than the
+        match that starts one byte earlier, so matches are measured between the samples at run
+        ends, and all others follow while the text is streamed past.
+        """
+        place = np.arange(len(self.text))
+        longest = np.zeros(len(self.text), np.int64)
+        near = np.flatnonzero(self.families[1:] == self.families[:-1])
+        measured = np.zeros(len(self.heads) + 1, np.int64)  # between each run and the one before
+        measured[near + 1] = self.common(self.last[near], self.first[near + 1])
+        for sampled, match in ((self.first, measured[:-1]), (self.last, measured[1:])):
+            end = np.full(len(self.text), -1)
+            end[sampled] = sampled + match
+            known = np.maximum.accumulate(np.where(end >= 0, place, 0))
+            longest = np.maximum(longest, end[known] - place)
+        return longest
+
+
+def repeated_starts(text: np.ndarray, family: np.ndarray, length: int) -> np.ndarray:
+    """Flags the places whose next `length` bytes also start elsewhere in the same family."""
+    return RunIndex(text, family).longest_matches() >= length
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -162,7 +180,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             for part in slices(batch.column(1)):
                 c = Contexts(part, length)
                 said = c.replies(batch.column(2)[part.rows.start:part.rows.stop])
+                # A context that a document repeats is indexed once.
                 at = np.flatnonzero(said & OPEN)
+                at = at[np.unique(exchange.tag(c.hash[at], c.doc[at]), return_index=True)[1]]
                 raw = part.data.tobytes()
                 home = ((c.anchor[at] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
