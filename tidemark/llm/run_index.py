@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import exchange
 from tidemark.llm.suffixes import suffix_array
-from tidemark.llm.text import BYTE_VALUES, Slice, covered, runs, slices, span_hashes
+from tidemark.llm.text import BYTE_VALUES, Slice, covered, rolling_hashes, runs, slices, span_hashes
 
 ANCHOR = 64
 KEY_BYTES = 5  # of an anchor's hash within its part
@@ -41,20 +41,26 @@ class Contexts:
         if n < length:
             return
         values = BYTE_VALUES[part.data]
-        at = np.arange(n - ANCHOR + 1)
-        hashes = span_hashes(values, at, at + ANCHOR)
+        hashes = rolling_hashes(values, ANCHOR)
         bits = np.uint64(int(n).bit_length())
-        ranked = hashes >> bits << bits | at.astype(np.uint64)  # equal hashes: the first wins
-        low = _sliding_minimum(ranked, size)
-        place = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        left = np.repeat(part.start[1:], np.diff(part.start))[:len(place)] - np.arange(len(place))
-        string = np.flatnonzero(left >= length)  # starts of strings inside one document
-        if not len(string):
+        ranked = hashes >> bits << bits
+        ranked |= np.arange(len(ranked), dtype=np.uint64)  # equal hashes: the first wins
+        place = _sliding_minimum(ranked, size) & ((np.uint64(1) << bits) - np.uint64(1))
+        # Strings start where enough of their document is left.
+        change = np.zeros(len(place) + 2, np.int8)
+        held = np.flatnonzero(np.diff(part.start) >= length)
+        if not len(held):
             return
-        place = place[string]
-        turn = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(string, prepend=-1) != 1))
-        self.start = string[turn]
-        self.end = string[np.append(turn[1:], len(string)) - 1] + length
+        change[part.start[held] + 1] += 1
+        change[part.start[held + 1] - length + 2] -= 1
+        inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+        # A context ends with its document's strings or where the anchor changes.
+        same = np.zeros(len(place) + 1, bool)
+        same[1:-1] = (place[1:] == place[:-1]) & inside[1:-1] & inside[2:]
+        turn = np.flatnonzero(inside[1:] & ~same[:-1])
+        place = place.astype(np.int64)
+        self.start = turn
+        self.end = np.flatnonzero(inside[1:] & ~same[1:]) + length
         self.anchor = hashes[place[turn]]
         self.hash = span_hashes(values, self.start, self.end) + (place[turn] - self.start).astype(np.uint64)
         self.doc = np.searchsorted(part.start, self.start, "right") - 1
@@ -231,9 +237,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             for part in slices(batch.column(1)):
                 own = batch.slice(part.rows.start, len(part.rows))
-                c = Contexts(part, length)
+                # Only documents with an answer hold repeats.
+                near = next(slices(pc.if_else(pc.is_valid(own.column(2)), own.column(1), None)))
+                c = Contexts(near, length)
                 whole = (c.replies(own.column(2)) & REPEATED) > 0
-                start, end = [c.start[whole]], [c.end[whole]]
+                shift = (part.start - near.start)[c.doc[whole]]
+                start, end = [c.start[whole] + shift], [c.end[whole] + shift]
                 for i, spans in enumerate(own.column(3).to_pylist()):
                     if spans:
                         start.append(part.start[i] + np.array([s["start"] for s in spans]))

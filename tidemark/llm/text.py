@@ -75,6 +75,17 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: in
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that `span_hashes` gives to every `size` values in a row."""
+    power, inverse = _power_tables(_ODD, len(values))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=total[1:])
+    found = total[size:] - total[:-size]
+    found *= inverse[:len(found)]
+    found += np.uint64(size)
+    return mix(found)
+
+
 @dataclass
 class Slice:
     """Some documents of a batch: row numbers, their bytes and where each one starts."""
