@@ -97,3 +97,30 @@ def test_notebook_views_and_categories(spark, small):
         "pub_date_only date, sentiment string, categories array<string>")
     assert {tuple(r) for r in A.category_sentiment(news).collect()} == {
         (day, "markets", 2, 1, 0, 1), (day, "btc", 1, 0, 0, 1), (None, "btc", 1, 0, 1, 0)}
+
+
+def test_documents_without_a_storage_time_get_one(spark, scratch):
+    from tidemark.plans.ingest import DocumentCollection
+    from tidemark.sources.schemas import NEWS_DOC
+    known = datetime(2025, 1, 2)
+    rows = [("a", "g", "s", "t", "l", "d", known, [], None), ("b", "h", "s", "t", "l", "d", known, [], known)]
+    collection = DocumentCollection(Warehouse(spark, scratch), "news_docs", NEWS_DOC)
+    collection.append(spark.createDataFrame(rows, NEWS_DOC), datetime(2025, 3, 1))
+    assert {r._id: r.created_at for r in collection.read().collect()} == {"a": datetime(2025, 3, 1), "b": known}
+
+
+def test_a_run_checks_the_rows_it_changed(spark, small, scratch):
+    table = P.staged_news_table(Warehouse(spark, scratch))
+    news = P.M.stage_news(read_source(spark, small, "raw_news"))
+    table.create(news)
+    assert table.changed().count() == news.count()
+    some = news.orderBy("news_id").limit(3)
+    table.append(some.union(some.limit(1).withColumn("news_id", F.lit(None).cast("string"))))
+    got = [r.news_id for r in table.changed().collect()]
+    assert len(got) == 7 and got.count(None) == 1 and len(set(got)) == 4
+
+
+@pytest.mark.parametrize("job", [jobs.run_rolling_indicators, jobs.run_news_frequency, jobs.run_sentiment_vs_price, jobs.run_mixed_interval_days])
+def test_each_scan_parses_its_text_once(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == plan.count("Relation [")

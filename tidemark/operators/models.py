@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.numbers import ratio_half_up, round_half_up
+from tidemark.functions.plans import evaluated_once
 from tidemark.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS, sentiment
 from tidemark.functions.times import day_of_week_sunday_zero
 from tidemark.sources.schemas import CANDLE_DOC, NEWS_DOC
@@ -51,7 +52,7 @@ def stage_candles(raw: DataFrame, processed_at: Column | None = None, strict: bo
     doc = F.from_json("data", CANDLE_DOC, _json_options(strict))
     fields = [F.col("d")[f.name].alias(_RENAMED_PRICES.get(f.name, f.name))
               for f in CANDLE_DOC.fields if f.name != "_id"]
-    return (raw.select(F.col("id").alias("binance_id"), "process_at", doc.alias("d"))
+    return (raw.select(F.col("id").alias("binance_id"), "process_at", evaluated_once(doc).alias("d"))
             .select("binance_id", "process_at", *fields,
                     (processed_at if processed_at is not None else F.current_timestamp())
                     .alias("processed_dttm"))
@@ -62,7 +63,7 @@ def stage_news(raw: DataFrame, processed_at: Column | None = None, strict: bool
     """Typed staged articles: one row per raw envelope row, categories kept as an array."""
     doc = F.from_json("data", NEWS_DOC, _json_options(strict))
     fields = [F.col("d")[f.name].alias(f.name) for f in NEWS_DOC.fields if f.name != "_id"]
-    return (raw.select(F.col("id").alias("news_id"), "process_at", doc.alias("d"))
+    return (raw.select(F.col("id").alias("news_id"), "process_at", evaluated_once(doc).alias("d"))
             .select("news_id", "process_at", *fields,
                     (processed_at if processed_at is not None else F.current_timestamp())
                     .alias("processed_dttm"))
@@ -92,8 +93,7 @@ def daily_ohlcv(candles: DataFrame, interval: str | None = None) -> DataFrame:
         F.sum("number_of_trades").cast("bigint").alias("daily_trades_count"),
         F.count(F.lit(1)).alias("candles_count"),
     )
-    # Rows without symbol or time are dropped after grouping: a filter before it
-    # would be pushed under the JSON projection and parse every document twice.
+    # Rows without symbol or time are dropped after grouping, when few rows are left.
     bars = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     return bars.select(
         *DAILY_COLUMNS[:10],

@@ -12,6 +12,7 @@ run again: the mark has not moved, so it computes the same batch.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -40,6 +41,7 @@ class PartitionedTable:
         self.partition_expr = partition_expr
         self.keys = keys
         self._schema = None
+        self._batch: DataFrame | None = None  # of the last merge or append
 
     def read_all(self) -> DataFrame | None:
         """Every column, the partition column included; ``None`` before the first write."""
@@ -76,8 +78,17 @@ class PartitionedTable:
         """Write a batch to the table's staging folder and continue from the files."""
         return self.wh.write(rows, "staging", f"{self.name}_batch")
 
+    def changed(self) -> DataFrame:
+        """What checks must look at after a run: the rows that share a key with its batch, or all after a full load."""
+        if self._batch is None:
+            return self.read()
+        batch = self._batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        return self.read().join(batch, same, "left_semi")
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the table from scratch (a full load)."""
+        self._batch = None
         self.wh.write(self._partitioned(rows), self.layer, self.name,
                       partition_by=[self.partition_col])
         return self.read()
@@ -86,8 +97,8 @@ class PartitionedTable:
         """Add rows without any key check."""
         if self.read_all() is None:
             return self.create(rows)
-        self.wh.write(self._partitioned(rows), self.layer, self.name, mode="append",
-                      partition_by=[self.partition_col])
+        self._batch = self._stage(self._partitioned(rows))
+        self.wh.write(self._batch, self.layer, self.name, mode="append", partition_by=[self.partition_col])
         return self.read()
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ class PartitionedTable:
         target = self.read_all()
         if target is None:
             return self.create(rows)
-        batch = self._stage(self._partitioned(rows))
+        batch = self._batch = self._stage(self._partitioned(rows))
         keys = self.keys
         part = self.partition_col
         affected = (target.join(batch.select(*keys), keys, "left_semi").select(part)
@@ -149,7 +160,7 @@ def update_staged_candles(raw: DataFrame, table: PartitionedTable) -> DataFrame:
     mark = inc.high_water_mark(table.read())
     batch = M.stage_candles(inc.after_high_water_mark(raw, mark))
     out = table.merge(batch) if mark is not None else table.create(batch)
-    record_checks(table.wh, {"stg_candles": out}, ["stg_candles"])
+    record_checks(table.wh, {"stg_candles": table.changed()}, ["stg_candles"])
     return out
 
 
@@ -158,7 +169,7 @@ def update_staged_news(raw: DataFrame, table: PartitionedTable) -> DataFrame:
     mark = inc.high_water_mark(table.read())
     batch = M.stage_news(inc.after_high_water_mark(raw, mark))
     out = table.append(batch)
-    record_checks(table.wh, {"stg_news": out}, ["stg_news"])
+    record_checks(table.wh, {"stg_news": table.changed()}, ["stg_news"])
     return out
 
 
@@ -167,7 +178,7 @@ def update_enriched_news(staged: DataFrame, table: PartitionedTable) -> DataFram
     mark = inc.high_water_mark(table.read())
     batch = M.enrich_news(inc.after_high_water_mark(staged, mark))
     out = table.merge(batch) if mark is not None else table.create(batch)
-    record_checks(table.wh, {"news_enriched": out}, ["news_enriched"])
+    record_checks(table.wh, {"news_enriched": table.changed()}, ["news_enriched"])
     return out
 
 
@@ -184,7 +195,7 @@ def update_daily(staged: DataFrame, table: PartitionedTable, lookback_days: int
         F.col("open_time") >= F.lit(datetime.combine(start, datetime.min.time())))
     batch = M.daily_ohlcv(candles)
     out = table.merge(batch) if target is not None else table.create(batch)
-    record_checks(table.wh, {"daily_ohlcv": out, "stg_candles": staged},
+    record_checks(table.wh, {"daily_ohlcv": table.changed(), "stg_candles": candles},
                   ["daily_ohlcv"])
     return out
 

@@ -11,7 +11,7 @@ the write never depends on a lazy read of the table it changes.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -56,10 +56,15 @@ class GrowingTable:
 
 
 class DocumentCollection(GrowingTable):
-    """A collection of candle or news documents."""
+    """A collection of candle or news documents, each with the time it was stored."""
 
     layer = "collections"
 
+    def append(self, rows: DataFrame, stored_at: datetime | None = None) -> None:
+        """Add documents; a missing created_at becomes ``stored_at``, by default the current time."""
+        now = F.lit(stored_at or datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+        super().append(rows.withColumn("created_at", F.coalesce("created_at", now)))
+
 
 class RawTable(GrowingTable):
     """A table of documents wrapped as JSON envelopes."""

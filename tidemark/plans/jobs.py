@@ -17,6 +17,7 @@ from tidemark.operators import models as M
 from tidemark.operators import quality as Q
 from tidemark.plans.history import RunHistory
 from tidemark.plans.layers import Layers
+from tidemark.plans.warehouse import Warehouse
 
 # Default clock of the freshness check: the end of the stored market span.
 FRESHNESS_NOW = datetime(2025, 4, 1, 0, 0, 0)
@@ -153,7 +154,9 @@ def run_daily_sentiment_pivot(spark, source_dir):
 
 def run_title_length_stats(spark, source_dir):
     """Box-plot statistics of title length per class."""
-    return A.title_length_stats(_lazy(spark, source_dir)["news_enriched"])
+    titles = _lazy(spark, source_dir)["news_enriched"].select("sentiment", "title_length")
+    # Read three times: for the quartiles, the whiskers and the outliers.
+    return A.title_length_stats(Warehouse.for_run(spark).write(titles, "staging", "title_lengths"))
 
 
 def run_sentiment_vs_price(spark, source_dir):

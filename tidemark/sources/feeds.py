@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from tidemark.functions.plans import evaluated_once
 from tidemark.functions.times import parse_rfc2822
 from tidemark.sources.schemas import PARSED_ENTRY
 
@@ -31,7 +32,7 @@ def parse_feed_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload with its items and a rejection reason (NULL if accepted)."""
     p = payloads.dropDuplicates(["payload_id"])
     x = F.from_xml("body", FEED_SCHEMA, XML_OPTIONS)
-    parsed = p.select("payload_id", "fetched_at", "source", x.alias("_x"), _text_after_root(F.col("body")).alias("_more"))
+    parsed = p.select("payload_id", "fetched_at", "source", evaluated_once(x).alias("_x"), _text_after_root(F.col("body")).alias("_more"))
     bad = F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull() | F.col("_more")
     return parsed.select(
         "payload_id", "fetched_at", "source",
