@@ -71,7 +71,7 @@ WITH new_candles AS (
       AND NOT EXISTS (SELECT 1 FROM kline_docs AS d
                       WHERE d.symbol = r.symbol AND d.interval = r.interval AND d.open_time = r.open_time)
 )
-SELECT sha256(symbol || chr(1) || interval || chr(1) || CAST(open_time AS VARCHAR)) AS _id,
+SELECT 'new-' || sha256(symbol || chr(1) || interval || chr(1) || CAST(open_time AS VARCHAR)) AS _id,
        symbol, interval, open_time, close_time, open, high, low, close, volume, quote_asset_volume,
        number_of_trades, taker_buy_base_asset_volume, taker_buy_quote_asset_volume, created_at
 FROM new_candles
