@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import ingest as I
+from tidemark.operators.coverage import feed_coverage
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import candles as C
 from tidemark.sources import feeds as Fd
@@ -74,6 +75,21 @@ class RawTable(GrowingTable):
     def __init__(self, warehouse: Warehouse, name: str, seed_path: str | None = None):
         super().__init__(warehouse, name, RAW_ENVELOPE, seed_path)
 
+    @property
+    def _reloaded(self) -> str:
+        return f"{self.name}_reloaded"
+
+    def read(self) -> DataFrame:
+        """All rows; reloaded ones replace others of the same id."""
+        reloaded = self.warehouse.read_or_none(self.layer, self._reloaded, self.schema)
+        return super().read() if reloaded is None else I.upsert_raw(super().read(), reloaded)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, replacing those of the same id.  Only earlier reloads are rewritten, never the table."""
+        batch = _materialize(self.warehouse, rows, f"{self.name}_upsert")
+        earlier = self.warehouse.read_or_none(self.layer, self._reloaded, self.schema)
+        self.warehouse.replace(batch if earlier is None else I.upsert_raw(earlier, batch), self.layer, self._reloaded)
+
 
 def _materialize(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once and continue from the files (cuts lineage)."""
@@ -266,6 +282,11 @@ def run_collect_news(spark: SparkSession, source_dir: str) -> DataFrame:
     return coll.appended()
 
 
+def run_feed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Polls of each news feed beside the ones before, with possible losses between them."""
+    return feed_coverage(Fd.parse_news_feed(read_source(spark, source_dir, "rss_payloads")))
+
+
 def run_payload_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted and rejected poll and feed payloads per series or source, day and reason."""
     return I.rejection_report(

@@ -15,6 +15,7 @@ from tidemark.operators import analysis as A
 from tidemark.operators import diagnostics as D
 from tidemark.operators import models as M
 from tidemark.operators import quality as Q
+from tidemark.operators.coverage import sentiment_words
 from tidemark.plans.history import RunHistory
 from tidemark.plans.layers import Layers
 from tidemark.plans.warehouse import Warehouse
@@ -116,6 +117,11 @@ def run_category_sentiment(spark, source_dir):
     return A.category_sentiment(_lazy(spark, source_dir)["news_enriched"])
 
 
+def run_sentiment_words(spark, source_dir):
+    """Words that give articles their sentiment, and how many articles hang on each."""
+    return sentiment_words(_lazy(spark, source_dir)["news_enriched"])
+
+
 def run_dataset_coverage(spark, source_dir):
     """Row counts, symbols and date ranges of the analysed tables."""
     L = Layers.materialized(spark, source_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.operators import candles as C
 from tidemark.operators import models as M
+from tidemark.operators import risk as R
 from tidemark.operators import signals as S
 from tidemark.operators.quality import INTERVALS, NOT_NULL
 from tidemark.plans import ingest
@@ -34,20 +35,23 @@ def failure_reasons(table: str) -> Column:
     return F.array_compact(F.array(*reasons))
 
 
-def _checked(layers: Layers, names: list[str]) -> None:
+def check_layer(layers: Layers, names: list[str]) -> None:
+    """Build and check some tables; raises ``ChecksFailed`` if any has errors."""
     errors = layers.run_checks(names).where(F.col("status") == "error").collect()  # one row per declared check
     if errors:
         raise ChecksFailed("; ".join(f"{r.check_type} of {r.table_name}.{r.column_name}: {r.failures}" for r in errors))
 
 
 def quarantine_staged(wh: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stage both raw tables once and part passing from failing rows; return the passing ones.
+    """Stage the given raw tables once and part passing from failing rows; return the passing ones.
 
     Both halves are folders of one written table, so the raw JSON is parsed once.  Failing rows
     are also listed in the quarantine tables, with their id and reasons.
     """
     passing = {}
     for table, source, key, stage in [("stg_candles", "raw_klines", "binance_id", M.stage_candles), ("stg_news", "raw_news", "news_id", M.stage_news)]:
+        if source not in raw:
+            continue
         rows = stage(raw[source])
         names = rows.columns
         rows = rows.withColumn("reasons", failure_reasons(table)).withColumn("failed", F.size("reasons") > 0)
@@ -61,7 +65,7 @@ def rebuild(wh: Warehouse, raw: dict[str, DataFrame]) -> Layers:
     """Build and check all layers from two raw tables; raises ``ChecksFailed`` at the first layer with errors."""
     layers = Layers(wh.spark, "", wh, given={**raw, **quarantine_staged(wh, raw)})
     for names in (["stg_candles", "stg_news"], ["daily_ohlcv", "news_enriched"], ["market_overview", "news_impact"]):
-        _checked(layers, names)
+        check_layer(layers, names)
     return layers
 
 
@@ -96,6 +100,13 @@ def run_collect_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return collect_to_marts(Warehouse.for_run(spark), source_dir)["news_impact"]
 
 
+def _passing_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily bars of the candles that pass their checks."""
+    wh = Warehouse.for_run(spark)
+    passing = quarantine_staged(wh, {"raw_klines": read_source(spark, source_dir, "raw_klines")})
+    return wh.write(M.daily_ohlcv(passing["stg_candles"]), "ods", "daily_ohlcv")
+
+
 def run_news_price_reaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """How prices moved in the hours after news of each sentiment."""
     layers = _rebuilt(spark, source_dir)
@@ -104,9 +115,17 @@ def run_news_price_reaction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_crossover_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each symbol's growth when held by the crossover signal, and throughout."""
-    wh = Warehouse.for_run(spark)
-    passing = quarantine_staged(wh, {name: read_source(spark, source_dir, name) for name in ("raw_klines", "raw_news")})
-    return S.crossover_backtest(wh.write(M.daily_ohlcv(passing["stg_candles"]), "ods", "daily_ohlcv"))
+    return S.crossover_backtest(_passing_daily(spark, source_dir))
+
+
+def run_drawdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fall of a symbol from its highest close so far."""
+    return R.drawdowns(_passing_daily(spark, source_dir))
+
+
+def run_symbol_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How closely the daily changes of each two symbols go together."""
+    return R.symbol_correlation(_passing_daily(spark, source_dir))
 
 
 def _repaired(wh: Warehouse, source_dir: str) -> DataFrame:
