@@ -38,6 +38,24 @@ def test_matches_brute_force(documents, length):
     assert got == brute(rows, length)
 
 
+@pytest.fixture
+def one_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_copies_behind_megabytes_of_other_text(documents, one_partition):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghé ", k=n))
+    copies = [text(300) for _ in range(20)]
+    rows = [(i, text(1_000_000)) for i in range(6)] + [(10 + i, copies[i // 2] if i % 3 else text(250)) for i in range(40)]
+    count = Counter(t for _, t in rows)
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in remove_repeated_strings(documents(rows)).collect()}
+    assert got == {i: (len(t.encode()), b"") if count[t] > 1 else (0, t.encode()) for i, t in rows}
+
+
 def test_families_are_kept_apart():
     text = np.frombuffer(b"abcab\xffabcaa\xffxabca\xff", np.uint8)
     found = repeated_starts(text, np.repeat([0, 0, 1], 6), 3)

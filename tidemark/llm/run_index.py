@@ -238,7 +238,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             for part in slices(batch.column(1)):
                 own = batch.slice(part.rows.start, len(part.rows))
                 # Only documents with an answer hold repeats.
-                near = next(slices(pc.if_else(pc.is_valid(own.column(2)), own.column(1), None)))
+                answered, size = pc.is_valid(own.column(2)).to_numpy(zero_copy_only=False), np.diff(part.start)
+                near = Slice(part.rows, part.data[np.repeat(answered, size)], np.concatenate([[0], np.cumsum(size * answered)]))
                 c = Contexts(near, length)
                 whole = (c.replies(own.column(2)) & REPEATED) > 0
                 shift = (part.start - near.start)[c.doc[whole]]
