@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.quality import extract_features, page_features, score_documents, train
+from tidemark.llm.quality import BITS, extract_features, page_features, score_documents, surest, text_features, train
 from tidemark.llm.text import slices
 
 DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
@@ -46,3 +47,17 @@ def test_without_labels_everything_is_fit(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert [r.unfit_score for r in score_documents(table, train(table, none)).collect()] == [0.5]
     assert score_documents(table.limit(0), train(table.limit(0), none)).count() == 0
+
+
+def test_each_view_picks_its_surest_rows_of_either_class(spark):
+    rows = [(i, " ".join(["good", "plain", "rude"][i % 3] for _ in range(5)), "en", ["news", "blog"][i % 2], "x") for i in range(60)]
+    features = extract_features(spark.createDataFrame(rows, DOCS))
+    part = next(iter(slices(pa.array(["good", "rude"]))))
+    places = text_features(part)
+    only = [set(places.places[a:b].tolist()) for a, b in zip(places.first, places.first[1:])]
+    weights = [np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)]
+    weights[0][list(only[0] - only[1])], weights[0][list(only[1] - only[0])] = -5, 5
+    by_text, by_page = surest(features, weights, 7)
+    assert [(r["doc_id"] % 3, r["unfit"]) for r in by_text] == [(0, 0)] * 7 + [(2, 1)] * 7
+    assert by_page == []
+    assert surest(features.limit(0), weights, 7) == [[], []]

@@ -15,7 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from tidemark.llm.text import ALPHANUMERIC, SPACED, Slice, mix, slices, words
 from tidemark.plans.warehouse import Warehouse
 
 BITS = 18
+SLICE_BYTES = 1 << 19  # of text whose features are made together; small enough for a processor's cache
 MARKS = SPACED & ~ALPHANUMERIC
 MARKS[65:91] = False
 INPUTS = ["text", "lang", "source"]
@@ -127,8 +128,13 @@ class QualityModel:
 
 
 def _view(stored: pa.Array) -> Features:
-    lists = [np.frombuffer(x, np.int32) for x in stored.to_pylist()]
-    return Features(np.concatenate([*lists, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, lists)]))
+    """Stored features of several rows, read where they lie."""
+    stored = stored.cast(pa.large_binary())
+    _, offsets, data = stored.buffers()
+    if not len(stored) or data is None:
+        return Features(np.zeros(0, np.int32), np.zeros(len(stored) + 1, np.int64))
+    edge = np.frombuffer(offsets, np.int64)[stored.offset:stored.offset + len(stored) + 1]
+    return Features(np.frombuffer(data, np.uint8)[edge[0]:edge[-1]].view(np.int32), (edge - edge[0]) // 4)
 
 
 def _features(rows: list[dict]) -> tuple[Features, Features]:
@@ -147,7 +153,7 @@ def extract_features(docs: DataFrame, keep: tuple[str, ...] | None = None) -> Da
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE_BYTES):
                 own = batch.slice(part.rows.start, len(part.rows))
                 views = text_features(part), page_features(part, own.column(1).to_pylist(), own.column(2).to_pylist())
                 lists = [pa.array([v.places[a:b].astype(np.int32).tobytes() for a, b in zip(v.first[:-1], v.first[1:], strict=True)], pa.binary()) for v in views]
@@ -190,35 +196,46 @@ def train(features: DataFrame, labels: DataFrame, sample: int = 16_000, rounds:
             rows = fitted + list(given[view].values())
             weights.append(fit_logistic(_features(rows)[view], target(rows)))
         if turn < rounds:
-            for view in (0, 1):
-                for r in surest(others, view, weights[view], exchanged):
+            for view, found in enumerate(surest(others, weights, exchanged)):
+                for r in found:
                     given[1 - view].setdefault((r["doc_id"], r["text_view"]), r)
     views = _features(checked)
     scores = np.column_stack([v.score(w) for v, w in zip(views, weights, strict=True)])
     return QualityModel(*weights, calibrate(scores, target(checked)))
 
 
-def surest(features: DataFrame, view: int, weights: np.ndarray, count: int, sure: float = 2.0) -> list[dict]:
-    """The documents that a view places farthest on either side, labelled by it: at most `count` each."""
-    sent = features.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+def surest(features: DataFrame, weights: list[np.ndarray], count: int, sure: float = 2.0) -> list[list[dict]]:
+    """For each view, the documents that it places farthest on either side, labelled by it: at most `count` each."""
+    sent = features.sparkSession.sparkContext.broadcast([w.astype(np.float32) for w in weights])
+    features = features.select("doc_id", *VIEWS)
+
+    def scores(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [_view(batch.column(i + 1)).score(w.astype(np.float64)) for i, w in enumerate(sent.value)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(_view(batch.column(view + 1)).score(sent.value.astype(np.float64)))],
-                                             ["doc_id", *VIEWS, "score"])
-
-    scored = features.select("doc_id", *VIEWS).mapInArrow(
-        score, "doc_id long, text_view binary, page_view binary, score double")
-    cuts = scored.agg(F.percentile_approx("score", [0.02, 0.98], 1000)).first()[0]
-    if cuts is None:
-        return []
-    found = []
-    for unfit, cut in ((0, min(cuts[0], -sure)), (1, max(cuts[1], sure))):
-        side = scored.where(F.col("score") >= cut if unfit else F.col("score") <= cut)
-        # Equal scores are thinned by a hash, so that one group of copies does not fill the set.
-        top = side.orderBy(F.xxhash64("doc_id")).limit(count)
-        found += [{**r.asDict(), "unfit": unfit} for r in top.collect()]
-    return found
+            yield pa.RecordBatch.from_arrays([pa.array(s) for s in scores(batch)], VIEWS)
+
+    scored = features.mapInArrow(score, "text_view double, page_view double")
+    cuts = scored.agg(*(F.percentile_approx(v, [0.02, 0.98], 1000) for v in VIEWS)).first()
+    if cuts[0] is None:
+        return [[] for _ in VIEWS]
+    limits = [(min(low, -sure), max(high, sure)) for low, high in cuts]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for view, (found, (low, high)) in enumerate(zip(scores(batch), limits, strict=True)):
+                for unfit, side in enumerate((found <= low, found >= high)):
+                    rows = batch.take(pa.array(np.flatnonzero(side)))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, *(pa.array(np.full(len(rows), x, np.int32)) for x in (view, unfit))],
+                                                     ["doc_id", *VIEWS, "view", "unfit"])
+
+    # Equal scores are thinned by a hash, so that one group of copies does not fill the set.
+    place = F.row_number().over(Window.partitionBy("view", "unfit").orderBy(F.xxhash64("doc_id")))
+    picked = features.mapInArrow(pick, "doc_id long, text_view binary, page_view binary, view int, unfit int")
+    top = [r.asDict() for r in picked.withColumn("place", place).where(F.col("place") <= count).collect()]
+    top.sort(key=lambda r: (r["unfit"], r["place"]))
+    return [[r for r in top if r["view"] == view] for view in range(len(VIEWS))]
 
 
 def score_documents(features: DataFrame, model: QualityModel) -> DataFrame:

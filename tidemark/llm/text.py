@@ -95,8 +95,8 @@ class Slice:
     start: np.ndarray  # one more than rows; the last is the end
 
 
-def slices(column: pa.Array) -> Iterator[Slice]:
-    """Cut a text column (null: empty) into slices of whole documents."""
+def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
+    """Cut a text column (null: empty) into slices of whole documents, of at most `most` bytes if several."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -104,7 +104,7 @@ def slices(column: pa.Array) -> Iterator[Slice]:
     data = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield Slice(range(first, last), data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
