@@ -1,12 +1,14 @@
 """Byte-string dedup against a brute-force version over small made-up texts."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm.run_index import remove_repeated_strings, repeated_starts
+from tidemark.llm.run_index import Contexts, remove_repeated_strings, repeated_starts, text_slices
 
 
 def brute(rows, length):
@@ -84,3 +86,15 @@ def test_stored_documents(spark, small):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()}
     assert got == brute(rows, 200)
+
+
+def test_anchors_of_a_large_batch_take_bounded_memory():
+    rng = random.Random(5)
+    column = pa.array(["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(1500)])
+    list(map(lambda part: Contexts(part, 200), text_slices(column[:1])))  # tables that are made once
+    tracemalloc.start()
+    found = sum(len(Contexts(part, 200).anchor) for part in text_slices(column))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 1500 * 4000 / 200
+    assert peak < 100 << 20

@@ -28,9 +28,16 @@ CONTEXT_BYTES = 6  # of a context's hash among the contexts of one anchor
 REPEATED, OPEN = np.uint64(1), np.uint64(2)
 SEPARATOR = 255  # never a byte of UTF-8
 INDEX_BYTES = 1 << 19  # of segments under one index, unless one anchor has more; small enough for a processor's cache
+SLICE_BYTES = 1 << 19  # of text whose anchors are found together: each byte takes about a hundred while they are
+SEND_BYTES = 1 << 22  # of text whose anchors are sent together
 SEGMENT = "part int, anchor long, doc_key long, start long, open boolean, segment binary"
 
 
+def text_slices(column: pa.Array) -> Iterator[Slice]:
+    """Slices small enough to look for anchors in; a longer document is one of its own."""
+    return slices(column, SLICE_BYTES)
+
+
 class Contexts:
     """The anchors of a slice: document, anchor hash, and the context's span and hash."""
 
@@ -162,9 +169,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for part in slices(batch.column(1)):
+            held, size = [], 0
+            for part in text_slices(batch.column(1)):
                 c = Contexts(part, length)
-                yield exchange.pack(ids[part.rows.start + c.doc], c.anchor, parts, c.hash, KEY_BYTES, CONTEXT_BYTES)
+                held.append((ids[part.rows.start + c.doc], c.anchor, c.hash))
+                size += len(part.data)
+                if size >= SEND_BYTES or part.rows.stop == batch.num_rows:
+                    doc, anchor, context = (np.concatenate(x) for x in zip(*held, strict=True))
+                    yield exchange.pack(doc, anchor, parts, context, KEY_BYTES, CONTEXT_BYTES)
+                    held, size = [], 0
 
     def judge(anchor: np.ndarray, _: np.ndarray, context: np.ndarray) -> np.ndarray:
         order = np.lexsort([context, anchor])
@@ -183,7 +196,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in text_slices(batch.column(1)):
                 c = Contexts(part, length)
                 said = c.replies(batch.column(2)[part.rows.start:part.rows.stop])
                 # A context that a document repeats is indexed once.
@@ -235,7 +248,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in text_slices(batch.column(1)):
                 own = batch.slice(part.rows.start, len(part.rows))
                 # Only documents with an answer hold repeats.
                 answered, size = pc.is_valid(own.column(2)).to_numpy(zero_copy_only=False), np.diff(part.start)
