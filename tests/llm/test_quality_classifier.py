@@ -1,11 +1,12 @@
 """Co-trained quality views measured on labels that training has not seen; all texts are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.quality import BITS, extract_features, page_features, score_documents, surest, text_features, train
+from tidemark.llm.quality import BITS, Features, extract_features, fit_logistic, page_features, score_documents, surest, text_features, train
 from tidemark.llm.text import slices
 
 DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
@@ -61,3 +62,17 @@ def test_each_view_picks_its_surest_rows_of_either_class(spark):
     assert [(r["doc_id"] % 3, r["unfit"]) for r in by_text] == [(0, 0)] * 7 + [(2, 1)] * 7
     assert by_page == []
     assert surest(features.limit(0), weights, 7) == [[], []]
+
+
+def test_training_takes_little_more_memory_than_its_features():
+    rows, each = 4000, 500
+    places = np.random.default_rng(1).integers(0, 1 << BITS, rows * each).astype(np.int32)
+    target = (np.arange(rows) % 2).astype(float)
+    places[::each] = target  # one telling feature a row
+    data = Features(places, np.arange(rows + 1) * each)
+    tracemalloc.start()
+    weights = fit_logistic(data, target, steps=5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[0] < 0 < weights[1]
+    assert peak < 8 * places.nbytes

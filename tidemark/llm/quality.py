@@ -24,6 +24,7 @@ from tidemark.plans.warehouse import Warehouse
 
 BITS = 18
 SLICE_BYTES = 1 << 19  # of text whose features are made together; small enough for a processor's cache
+FIT_ROWS = 256  # whose features are weighed together in training
 MARKS = SPACED & ~ALPHANUMERIC
 MARKS[65:91] = False
 INPUTS = ["text", "lang", "source"]
@@ -88,17 +89,28 @@ def fit_logistic(data: Features, target: np.ndarray, steps: int = 150, rate: flo
     weights = np.zeros((1 << BITS) + 1)
     if not len(target):
         return weights
-    common = np.bincount(data.places, minlength=1 << BITS)[data.places] >= min(least, len(target))
-    data = Features(data.places[common], np.concatenate([[0], np.cumsum(common)])[data.first])
-    row = np.repeat(np.arange(len(target)), np.diff(data.first))
+    held = np.bincount(data.places, minlength=1 << BITS)
+    common = held >= max(1, min(least, len(target)))
+    used, number = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
+    kept = common[data.places]
+    place = number[data.places[kept]]
+    edge = np.concatenate([[0], np.cumsum(kept)])[data.first]
+    del data, kept
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     importance = np.where(target == 1, 0.5 / share, 0.5 / (1 - share)) / len(target)
-    used, place = np.unique(data.places, return_inverse=True)
-    small = Features(place, data.first)
     own, first, second = np.zeros(len(used) + 1), 0.0, 0.0
     for step in range(1, steps + 1):
-        error = importance * (1 / (1 + np.exp(-np.clip(small.score(own), -30, 30))) - target)
-        slope = np.append(np.bincount(place, error[row], len(used)), error.sum()) + decay * own
+        # A few rows at a time: only their features are ever widened to weights and errors.
+        error, slope, total = np.zeros(len(target)), np.zeros(len(own)), np.zeros(1)
+        for at in range(0, len(target), FIT_ROWS):
+            rows, bound = slice(at, at + FIT_ROWS), edge[at:at + FIT_ROWS + 1]
+            near = place[bound[0]:bound[-1]]
+            total = np.cumsum(np.concatenate([total[-1:], own[near]]))
+            score = total[bound[1:] - bound[0]] - total[bound[:-1] - bound[0]] + own[-1]
+            error[rows] = importance[rows] * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target[rows])
+            np.add.at(slope, near, np.repeat(error[rows], np.diff(bound)))
+        slope[-1] = error.sum()
+        slope += decay * own
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         own = own - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     weights[used], weights[-1] = own[:-1], own[-1]
