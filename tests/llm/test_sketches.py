@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from near_copies import brute, star, texts
+from tidemark.llm import sketches
 from tidemark.llm.sketches import group_by_sketches, least_shared
 
 
@@ -39,3 +40,22 @@ def test_repeated_null_and_no_rows(documents):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
         (0, 0, True), (0, 7, False), (7, 7, True), (7, 7, True), (8, 7, False), (9, 9, True)]
     assert group_by_sketches(documents([])).count() == 0
+
+
+def test_a_large_set_sends_few_keys_and_similar_ones_still_meet(documents, monkeypatch):
+    taken = []
+
+    def groups(docs, percent, size, keyed, *_):
+        taken.append(keyed)
+        return docs.withColumn("component_id", docs.doc_id)
+
+    monkeypatch.setattr(sketches, "similar_groups", groups)
+    group_by_sketches(documents([]), 85, 3)
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        joint = np.unique(rng.integers(0, 1 << 63, 2000).astype(np.uint64))
+        side = rng.integers(0, 14, len(joint))  # 0 and 1: in one set only
+        (a, near_a), = taken[0](joint[side != 0])
+        (b, near_b), = taken[0](joint[side != 1])
+        assert len(a) == len(b) == 128
+        assert len(np.intersect1d(a, b)) > 128 - min(near_a, near_b)

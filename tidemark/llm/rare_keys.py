@@ -49,13 +49,17 @@ def similar_groups(docs: DataFrame, percent: int, size: int, keyed: Keyed, may_l
     measured = tables.write(_measured(docs, size, keyed), "similar", "measured")
     nodes = measured.where("slice is null").select(*OWN)
     lists = tables.write(_lists(measured.where("slice is not null").drop(*OWN)), "similar", "lists")
-    first = nodes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    first = (nodes.where("node is not null and doc_id is not null").groupBy("node", "doc_id").agg(F.count("*").alias("copies"))
+             .groupBy("node").agg(F.min(F.struct("doc_id", "copies")).alias("first")).select("node", F.col("first.doc_id").alias("first_id"), "first.copies"))
 
     def links(pairs: DataFrame, turn: str) -> DataFrame:
         pairs = tables.write(pairs, "similar", f"pairs_{turn}")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = tables.write(ends.join(first, "node").where("first_id is not null"), "similar", f"wanted_{turn}")
-        sets = tables.write(_sets(docs.join(wanted, docs.doc_id == wanted.first_id), size, fragments), "similar", f"sets_{turn}")
+        wanted = tables.write(ends.join(first, "node"), "similar", f"wanted_{turn}")
+        sets = _sets(docs.join(wanted, docs.doc_id == wanted.first_id), size, fragments)
+        if not wanted.where("copies > 1").isEmpty():
+            sets = sets.dropDuplicates(["node", "fragment"])  # copies of a row under one id repeat its fragments
+        sets = tables.write(sets, "similar", f"sets_{turn}")
         return tables.write(confirm(pairs, sets), "similar", f"links_{turn}")
 
     def apart(a: str, b: str) -> Column:
@@ -189,6 +193,4 @@ def _sets(docs: DataFrame, size: int, fragments: int) -> DataFrame:
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["node", "fragment", "total", "shingles"])
 
-    # Copies of a row under one id would repeat its fragments.
-    return (docs.select("node", "text").mapInArrow(cut, "node long, fragment int, total long, shingles array<long>")
-            .dropDuplicates(["node", "fragment"]))
+    return docs.select("node", "text").mapInArrow(cut, "node long, fragment int, total long, shingles array<long>")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.rare_keys import similar_groups
 
 RETAINED = 256  # hashes in a sketch; smaller sets are kept whole, and their estimates are exact
+NOMINATING = 128  # smallest hashes of a sketch among which rare values are sought
 MISS = 1e-12  # chance that a similar pair of larger sets is lost
 
 
@@ -40,18 +41,21 @@ def group_by_sketches(docs: DataFrame, percent: int = 80, size: int = 5, retaine
     kept if it has no group.
     """
     sure = least_shared(retained, percent)
+    # The smallest values of a sketch are a sketch themselves: similar pairs are sure to share many of them too.
+    sought = min(retained, NOMINATING)
+    common = least_shared(sought, percent)
 
     def keyed(found: np.ndarray) -> list[tuple[np.ndarray, int]]:
         need = -(-len(found) * percent // 100)  # shared with a subset that is just similar enough
-        if len(found) * 100 > retained * percent:
-            need = min(need, sure)
-        return [(found[:retained], min(len(found), retained) - need + 1)]
+        if len(found) * 100 > sought * percent:
+            need = min(need, common)
+        return [(found[:sought], min(len(found), sought) - need + 1)]
 
     def may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
         # Values from the first shared one on, against those that a similar pair shares.
-        left = F.least(F.least(size_a, F.lit(retained)) - place_a, F.least(size_b, F.lit(retained)) - place_b)
+        left = F.least(F.least(size_a, F.lit(sought)) - place_a, F.least(size_b, F.lit(sought)) - place_b)
         exact = left * (100 + percent) >= (size_a + size_b) * percent
-        enough = F.when(F.greatest(size_a, size_b) <= retained, exact).otherwise(left >= sure)
+        enough = F.when(F.greatest(size_a, size_b) <= sought, exact).otherwise(left >= common)
         return enough & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
 
     def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
