@@ -62,3 +62,15 @@ def test_plan_needs_few_sequences():
     counts = {int(k): int(v) for k, v in enumerate(rng.integers(0, 900, 1025)) if k and v}
     plan = plan_sequences(counts, 1024)
     assert plan.sequence.max() + 1 <= 1.01 * sum(k * v for k, v in counts.items()) / 1024 + 600
+
+
+def test_a_process_keeps_no_words_after_its_task(documents, spark):
+    token_pieces(documents([(i, f"word{i} and more") for i in range(200)]), VOCABULARY).collect()
+
+    def held(batches):
+        from tidemark.llm.packing import load_encoder
+
+        for batch in batches:
+            yield batch.assign(id=len(load_encoder(VOCABULARY).known))
+
+    assert {r.id for r in spark.range(64).mapInPandas(held, "id long").collect()} == {0}

@@ -23,7 +23,7 @@ from tidemark.plans.warehouse import Warehouse
 
 # Byte-level BPE never merges across the start of a space that follows a visible character.
 WORD_END = re.compile(r"(?<=[!-~\w])(?= )")
-KNOWN_CHARS = 6_000_000  # how much text of words already encoded a process remembers
+KNOWN_CHARS = 6_000_000  # how much text of words already encoded a task remembers
 
 
 class Encoder:
@@ -42,17 +42,21 @@ class Encoder:
         """The ids of a text, four bytes each (little-endian), without an end token."""
         words = WORD_END.split(text)
         if self.chars > KNOWN_CHARS:
-            self.known, self.chars = {}, 0
+            self.forget()
         fresh = [w for w in set(words) if w not in self.known]
         for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
             self.chars += len(word)
         return b"".join(map(self.known.__getitem__, words))
 
+    def forget(self) -> None:
+        """Drop the words encoded so far."""
+        self.known, self.chars = {}, 0
+
 
 @lru_cache(1)
 def load_encoder(path: str) -> Encoder:
-    """The encoder of a process, which keeps its words from one task to the next."""
+    """The encoder of a process; its vocabulary is read once."""
     return Encoder(path)
 
 
@@ -66,11 +70,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(vocabulary).encode
+        encoder = load_encoder(vocabulary)
         for batch in batches:
             row, piece, start, length, check, kept = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(np.frombuffer(encode(text.as_py() or ""), "<u4"), np.uint32(end_id))
+                ids = np.append(np.frombuffer(encoder.encode(text.as_py() or ""), "<u4"), np.uint32(end_id))
                 first = (len(ids) - 1) % size + 1
                 for k, end in enumerate(range(first, len(ids) + 1, size)):
                     at = 0 if k == 0 else end - size
@@ -84,6 +88,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int
             if keep_ids:
                 columns, names = [*columns, pa.array(kept, pa.list_(pa.int32()))], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
+        encoder.forget()  # the process stays for other work, which needs the memory
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

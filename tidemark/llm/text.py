@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 # Bytes of text that are handled together; longer documents form a slice of their own.
 SLICE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19  # whose values of eight bytes each are held at once while words are hashed
 
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -102,8 +103,12 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] else np.zeros(0, np.uint8)
+    yield from _cut(data, offsets, most)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, most: int) -> Iterator[Slice]:
     first = 0
-    while first < len(column):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield Slice(range(first, last), data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
@@ -124,7 +129,16 @@ class Words:
 
 
 def words(part: Slice, kind: np.ndarray = SPACED, lower: bool = False) -> Words:
-    """Find and hash the words of a slice; words end at document ends."""
+    """Find and hash the words of a slice, a few documents at a time; words end at document ends."""
+    start, end, key = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for some in _cut(part.data, part.start, PIECE_BYTES):
+        a, b, found = _hashed_words(some, kind, lower)
+        start.append(a + part.start[some.rows.start]), end.append(b + part.start[some.rows.start]), key.append(found)
+    begin = np.concatenate(start)
+    return Words(begin, np.concatenate(end), np.concatenate(key), np.searchsorted(begin, part.start))
+
+
+def _hashed_words(part: Slice, kind: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = LOWER[part.data] if lower else part.data
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = kind[data]
@@ -135,7 +149,7 @@ def words(part: Slice, kind: np.ndarray = SPACED, lower: bool = False) -> Words:
     cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]
     if len(cuts):
         start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
-    return Words(start, end, span_hashes(BYTE_VALUES[data], start, end), np.searchsorted(start, part.start))
+    return start, end, span_hashes(BYTE_VALUES[data], start, end)
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
