@@ -32,6 +32,7 @@ LOW = np.uint64((1 << 8 * KEY_BYTES) - 1)
 SETS = "slice long, nodes binary, sizes binary, counts binary, limits binary, keys binary"
 OWN = ["doc_id", "n_shingles", "node", "parity"]
 PARITY = 16  # numbers of 64 bits
+ID_BITS = 24  # of the hash that tells if an id may be wanted; as many as 2**18 rows of 64 flags are sent to every task
 
 Keyed = Callable[[np.ndarray], list[tuple[np.ndarray, int]]]
 
@@ -56,7 +57,7 @@ def similar_groups(docs: DataFrame, percent: int, size: int, keyed: Keyed, may_l
         pairs = tables.write(pairs, "similar", f"pairs_{turn}")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = tables.write(ends.join(first, "node"), "similar", f"wanted_{turn}")
-        sets = _sets(docs.join(wanted, docs.doc_id == wanted.first_id), size, fragments)
+        sets = _sets(_perhaps(docs, wanted).join(wanted, F.col("doc_id") == F.col("first_id")), size, fragments)
         if not wanted.where("copies > 1").isEmpty():
             sets = sets.dropDuplicates(["node", "fragment"])  # copies of a row under one id repeat its fragments
         sets = tables.write(sets, "similar", f"sets_{turn}")
@@ -94,6 +95,18 @@ def similar_groups(docs: DataFrame, percent: int, size: int, keyed: Keyed, may_l
     return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _perhaps(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id may be a first_id of `wanted`: all that are, and few others.
+
+    A join with `wanted` then moves only these texts.
+    """
+    place = lambda c: F.xxhash64(c).bitwiseAND(F.lit((1 << ID_BITS) - 1))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place("first_id").bitwiseAND(F.lit(63)).cast("int"))
+    flags = wanted.groupBy(F.shiftright(place("first_id"), 6).alias("run")).agg(F.bit_or(flag).alias("flags"))
+    held = F.getbit("flags", place("doc_id").bitwiseAND(F.lit(63)).cast("int")) == 1
+    return docs.join(F.broadcast(flags), (F.shiftright(place("doc_id"), 6) == F.col("run")) & held, "left_semi")
+
+
 def _parity(found: np.ndarray) -> np.ndarray:
     odd = np.bincount((found & np.uint64(64 * PARITY - 1)).astype(np.int64), minlength=64 * PARITY) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
