@@ -6,7 +6,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.quality import BITS, Features, extract_features, fit_logistic, page_features, score_documents, surest, text_features, train
+from tidemark.llm.quality import BITS, Features, QualityModel, extract_features, fit_logistic, page_features, score_documents, score_texts, surest, text_features, train
 from tidemark.llm.text import slices
 
 DOCS = "doc_id long, text string, lang string, source string, unfit_score string"
@@ -76,3 +76,15 @@ def test_training_takes_little_more_memory_than_its_features():
     tracemalloc.stop()
     assert weights[0] < 0 < weights[1]
     assert peak < 8 * places.nbytes
+
+
+def test_texts_get_the_scores_of_their_features_without_passing_python(spark):
+    rows = [(i, f"word{i % 7} la la! " * (i % 5), ["en", None][i % 2], "news", "x") for i in range(50)] + [(None, None, None, None, None), (3, "again", "", "", "")]
+    table = spark.createDataFrame(rows, DOCS)
+    rng = np.random.default_rng(4)
+    model = QualityModel(rng.normal(size=(1 << BITS) + 1), rng.normal(size=(1 << BITS) + 1), np.array([0.4, 0.3, 0.1]))
+    key = lambda r: (str(r.doc_id), str(r.text))
+    whole, stored = (sorted(found.collect(), key=key) for found in (score_texts(table, model), score_documents(extract_features(table), model)))
+    assert [r[:4] for r in whole] == [r[:4] for r in stored]
+    assert np.allclose([r[4:] for r in whole], [r[4:] for r in stored])
+    assert score_texts(table.limit(0), model).count() == 0

@@ -29,6 +29,7 @@ MARKS = SPACED & ~ALPHANUMERIC
 MARKS[65:91] = False
 INPUTS = ["text", "lang", "source"]
 VIEWS = ["text_view", "page_view"]
+SCORES = ["text_score", "page_score", "unfit_score"]
 
 
 @dataclass
@@ -138,6 +139,11 @@ class QualityModel:
     page: np.ndarray = field(default_factory=lambda: np.zeros((1 << BITS) + 1))
     combine: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0, 0.0]))
 
+    def score(self, text: Features, page: Features) -> list[np.ndarray]:
+        """Log-odds of either view, and the combined score from 0 to 1."""
+        a, b = text.score(self.text), page.score(self.page)
+        return [a, b, 1 / (1 + np.exp(-np.clip(np.column_stack([a, b, np.ones(len(a))]) @ self.combine, -30, 30)))]
+
 
 def _view(stored: pa.Array) -> Features:
     """Stored features of several rows, read where they lie."""
@@ -256,18 +262,34 @@ def score_documents(features: DataFrame, model: QualityModel) -> DataFrame:
     All other columns stay; those three are replaced if present.
     """
     sent = features.sparkSession.sparkContext.broadcast(model)
-    names = ["text_score", "page_score", "unfit_score"]
-    kept = features.drop(*names, *VIEWS)
-    columns = [*kept.columns, *names]
+    kept = features.drop(*SCORES, *VIEWS)
+    columns = [*kept.columns, *SCORES]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = sent.value
         for batch in batches:
-            a, b = (_view(batch.column(i)).score(w) for i, w in enumerate((m.text, m.page)))
-            p = 1 / (1 + np.exp(-np.clip(np.column_stack([a, b, np.ones(len(a))]) @ m.combine, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(a), pa.array(b), pa.array(p)], columns)
+            found = sent.value.score(_view(batch.column(0)), _view(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *map(pa.array, found)], columns)
+
+    return features.select(*VIEWS, *kept.columns).mapInArrow(score, T.StructType(kept.schema.fields + [T.StructField(n, T.DoubleType()) for n in SCORES]))
+
 
-    return features.select(*VIEWS, *kept.columns).mapInArrow(score, T.StructType(kept.schema.fields + [T.StructField(n, T.DoubleType()) for n in names]))
+def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add the columns of `score_documents` to documents themselves, making their features anew.
+
+    For wide tables: only text, lang and source are sent to Python, and nothing has to be stored beside features.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(T.StructType([T.StructField(n, T.DoubleType()) for n in SCORES]))
+    def score(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+        found = [np.zeros((3, 0))]
+        for part in slices(text, SLICE_BYTES):
+            own = slice(part.rows.start, part.rows.stop)
+            found.append(np.array(sent.value.score(text_features(part), page_features(part, lang[own].to_pylist(), source[own].to_pylist()))))
+        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), SCORES)
+
+    kept = docs.drop(*SCORES)
+    return kept.select("*", score(*INPUTS).alias("scores")).select(*kept.columns, "scores.*")
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
