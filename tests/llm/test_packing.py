@@ -74,3 +74,19 @@ def test_a_process_keeps_no_words_after_its_task(documents, spark):
             yield batch.assign(id=len(load_encoder(VOCABULARY).known))
 
     assert {r.id for r in spark.range(64).mapInPandas(held, "id long").collect()} == {0}
+
+
+def test_the_tokenizer_gets_few_texts():
+    class Counting:
+        def __init__(self, own):
+            self.own, self.texts = own, 0
+
+        def encode_batch_fast(self, texts, **how):
+            self.texts += len(texts)
+            return self.own.encode_batch_fast(texts, **how)
+
+    encoder = Encoder(VOCABULARY)
+    encoder.tokenizer = counting = Counting(encoder.tokenizer)
+    text = " ".join(f"{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100 % 6]}{mark}" for i in range(600) for mark in (" ", ", ", ".\n"))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == counting.own.encode(text, add_special_tokens=False).ids
+    assert counting.texts < 20

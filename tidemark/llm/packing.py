@@ -8,10 +8,10 @@ slots by joining on their rank within their length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import Slice, byte_class, slices
 from tidemark.plans.warehouse import Warehouse
 
-# Byte-level BPE never merges across the start of a space that follows a visible character.
-WORD_END = re.compile(r"(?<=[!-~\w])(?= )")
+SLICE_BYTES = 8 << 20  # of text whose words are told apart together
 KNOWN_CHARS = 6_000_000  # how much text of words already encoded a task remembers
+JOINED_WORDS = 500  # that the tokenizer gets as one text, and texts that it gets at once
+
+# Byte-level BPE never merges across the start of white space that follows a visible character, nor from a letter
+# into a mark.  The bar is left out: it ends the name inside a special token.
+VISIBLE, BLANK = ~byte_class([(0x21, 0x7E)]), ~byte_class([(0x20, 0x20), (0x0A, 0x0A)])
+LETTER, MARK = ~byte_class([(0x41, 0x5A), (0x61, 0x7A)]), np.isin(np.arange(256), list(b",.;:!?"))
+# First bytes of longer characters, by length, among which there is no white space.
+VISIBLE_FIRST = {2: ~byte_class([(0xC3, 0xDF)]), 3: ~byte_class([(0xE0, 0xE0), (0xE4, 0xEF)])}
+
+
+def word_edges(part: Slice) -> np.ndarray:
+    """Where the texts of a slice can be cut without changing their tokens, with all starts and the end."""
+    data = part.data
+    visible = VISIBLE[data]
+    if len(data) and data.max() >= 0x80:
+        for size, first in VISIBLE_FIRST.items():
+            visible[size - 1:] |= first[data[:len(data) - size + 1]]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = visible[:-1] & BLANK[data[1:]] | LETTER[data[:-1]] & MARK[data[1:]]
+    edge[part.start] = True
+    return np.flatnonzero(edge)
 
 
 class Encoder:
@@ -35,19 +56,45 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token; the file has a character for each
+        self.size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.known: dict[bytes, bytes] = {}
         self.chars = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each (little-endian), without an end token."""
-        words = WORD_END.split(text)
+        return self.encode_slice(next(slices(pa.array([text]))))[0].tobytes()
+
+    def encode_slice(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice, and where those of each text start; the last is the end."""
+        edge = word_edges(part)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edge) - 1, [None, pa.py_buffer(edge), pa.py_buffer(part.data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if self.chars > KNOWN_CHARS:
             self.forget()
-        fresh = [w for w in set(words) if w not in self.known]
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.chars += len(word)
-        return b"".join(map(self.known.__getitem__, words))
+        self._learn([w for w in distinct if w not in self.known])
+        found = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, offsets, ids = found.buffers()
+        first = np.frombuffer(offsets, np.int64)[np.searchsorted(edge, part.start)] // 4 if len(found) else np.zeros(len(part.start), np.int64)
+        return np.frombuffer(ids or b"", "<u4")[:first[-1]], first
+
+    def _learn(self, fresh: list[bytes]) -> None:
+        """Encode words.  Those that can follow one another are joined, as each text costs the tokenizer time of its own."""
+        joined, single = [], []
+        for word in fresh:
+            (joined if BLANK[word[0]] and VISIBLE[word[-1]] else single).append(word)
+        groups = [joined[i:i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)] + [[w] for w in single]
+        for some in (groups[i:i + JOINED_WORDS] for i in range(0, len(groups), JOINED_WORDS)):
+            found = self.tokenizer.encode_batch_fast([b"".join(group).decode() for group in some], add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(text.ids for text in found), "<u4")
+            words = list(chain.from_iterable(some))
+            end = 4 * (np.searchsorted(np.cumsum(self.size[ids]), np.cumsum([len(w) for w in words])) + 1)
+            data, at = ids.tobytes(), 0
+            for word, to in zip(words, end.tolist(), strict=True):
+                self.known[word] = data[at:to]
+                at = to
+        self.chars += sum(map(len, fresh))
 
     def forget(self) -> None:
         """Drop the words encoded so far."""
@@ -71,10 +118,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(vocabulary)
-        for batch in batches:
+        for batch, part in ((batch, part) for batch in batches for part in slices(batch.column(1), SLICE_BYTES)):
             row, piece, start, length, check, kept = [], [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = np.append(np.frombuffer(encoder.encode(text.as_py() or ""), "<u4"), np.uint32(end_id))
+            tokens, edge = encoder.encode_slice(part)
+            for i, a, b in zip(part.rows, edge[:-1].tolist(), edge[1:].tolist(), strict=True):
+                ids = np.append(tokens[a:b], np.uint32(end_id))
                 first = (len(ids) - 1) % size + 1
                 for k, end in enumerate(range(first, len(ids) + 1, size)):
                     at = 0 if k == 0 else end - size
