@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontaminate import remove_benchmark_text
 from tidemark.llm.jaccard_join import similar_documents
 from tidemark.llm.packing import pack_documents
-from tidemark.llm.quality import extract_features, score_texts, train
+from tidemark.llm.quality import score_texts, train_on_texts
 from tidemark.llm.secret_scan import redact, scan_secrets
 from tidemark.plans.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the co-trained quality classifier rejects."""
-    model = train(extract_features(docs, ("doc_id",)), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = train_on_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_texts(docs, model).where("unfit_score < 0.5").select(*docs.columns)
 
 

@@ -1,8 +1,13 @@
 """The corpus pipeline on a small table: every stage takes effect and clean documents stay."""
 
 import random
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
+from tidemark.plans.warehouse import Warehouse
+from tidemark.session import checkpoint_root
 
 
 def test_stages(spark, tmp_path):
@@ -35,3 +40,24 @@ def test_stages(spark, tmp_path):
     assert kept[3][402].endswith(" [secret]") and set(kept[3]) == set(kept[1])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(kept[3])
+
+
+def test_no_features_stay_after_documents_are_scored(spark, tmp_path):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("**/quality/features"))
+    rows = [(i, ["plain words here", "LOUD!! WORDS!!"][i % 2], "en", "src", 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id % 2 for r in corpus_pipeline.keep_fit_documents(spark, docs, str(tmp_path)).collect()} == {0}
+    assert set(root.glob("**/quality/features")) == before
+
+
+def test_only_tables_of_the_own_run_can_be_discarded(spark, tmp_path):
+    own, given = Warehouse.for_run(spark), Warehouse(spark, str(tmp_path))
+    for tables in (own, given):
+        tables.write(spark.range(3), "layer", "numbers")
+    own.discard("layer", "numbers")
+    assert not own.exists("layer", "numbers")
+    with pytest.raises(ValueError):
+        given.discard("layer", "numbers")
+    assert given.read("layer", "numbers").count() == 3

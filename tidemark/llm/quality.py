@@ -160,7 +160,7 @@ def _features(rows: list[dict]) -> tuple[Features, Features]:
     return text, page
 
 
-def extract_features(docs: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+def extract_features(docs: DataFrame, keep: tuple[str, ...] | None = None, tables: Warehouse | None = None) -> DataFrame:
     """Write the features of both views beside the kept columns (all by default), for training and scoring.
 
     Takes text, lang and source, any of which may be null; text_view and page_view are replaced if present.
@@ -178,7 +178,7 @@ def extract_features(docs: DataFrame, keep: tuple[str, ...] | None = None) -> Da
                 yield pa.RecordBatch.from_arrays([*own.columns[3:], *lists], [*kept, *VIEWS])
 
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(v, T.BinaryType()) for v in VIEWS])
-    return Warehouse.for_run(docs.sparkSession).write(made.mapInArrow(extract, schema), "quality", "features")
+    return (tables or Warehouse.for_run(docs.sparkSession)).write(made.mapInArrow(extract, schema), "quality", "features")
 
 
 def train(features: DataFrame, labels: DataFrame, sample: int = 16_000, rounds: int = 3, exchanged: int = 1_000) -> QualityModel:
@@ -222,6 +222,14 @@ def train(features: DataFrame, labels: DataFrame, sample: int = 16_000, rounds:
     return QualityModel(*weights, calibrate(scores, target(checked)))
 
 
+def train_on_texts(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train on documents themselves; their features are stored only for that time."""
+    tables = Warehouse.for_run(docs.sparkSession)
+    model = train(extract_features(docs, ("doc_id",), tables), labels)
+    tables.discard("quality", "features")
+    return model
+
+
 def surest(features: DataFrame, weights: list[np.ndarray], count: int, sure: float = 2.0) -> list[list[dict]]:
     """For each view, the documents that it places farthest on either side, labelled by it: at most `count` each."""
     sent = features.sparkSession.sparkContext.broadcast([w.astype(np.float32) for w in weights])
